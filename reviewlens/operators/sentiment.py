@@ -29,6 +29,8 @@ POSITIVE_THRESHOLD = 0.6
 # U+001C..U+001F, the characters a Python ``str.strip()`` removes.
 _BLANK = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]*$"
 _PY_BLANK = re.compile(r"^[\s\x1c-\x1f]*$")
+_SEPARATORS = r"[^a-z0-9_]+"
+_PY_WORD = re.compile(r"[a-z0-9_]+")
 
 
 def _is_blank_expr(text: Column) -> Column:
@@ -46,24 +48,25 @@ class Lexicon:
     positive: tuple[str, ...]
     negative: tuple[str, ...]
 
-    def _pattern(self, words: Sequence[str]) -> str:
-        return r"\b(" + "|".join(re.escape(w) for w in words) + r")\b"
-
     def column(self, text: Column) -> Column:
-        """The score of ``text`` (already cut to length) as a native expression."""
-        low = F.lower(text)
-        p = F.regexp_count(low, F.lit(self._pattern(self.positive)))
-        n = F.regexp_count(low, F.lit(self._pattern(self.negative)))
+        """The score of ``text`` (already cut to length) as a native expression.
+
+        Words are maximal runs of ASCII letters, digits and underscores of the lower-cased
+        text; every other character separates words.
+        """
+        tokens = F.split(F.lower(text), _SEPARATORS)
+        p = F.size(F.filter(tokens, lambda w: w.isin(list(self.positive))))
+        n = F.size(F.filter(tokens, lambda w: w.isin(list(self.negative))))
         return (p + 1).cast("double") / (p + n + 2)
 
     def __call__(self, texts: Sequence[str]) -> list[dict[str, float]]:
         """The same scores in Python, in the model protocol of :func:`score_with_model`."""
-        pos = re.compile(self._pattern(self.positive))
-        neg = re.compile(self._pattern(self.negative))
+        pos, neg = set(self.positive), set(self.negative)
         out = []
         for t in texts:
-            low = t.lower()
-            p, n = len(pos.findall(low)), len(neg.findall(low))
+            words = _PY_WORD.findall(t.lower())
+            p = sum(w in pos for w in words)
+            n = sum(w in neg for w in words)
             s = (p + 1) / (p + n + 2)
             out.append({"POSITIVE": s, "NEGATIVE": 1.0 - s})
         return out

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from reviewlens.operators import cohorts, encoding, recommend
 from reviewlens.plans import inputs
 from reviewlens.plans.workspace import Workspace
+from reviewlens.plans import sqlparts as q
 
 log = logging.getLogger(__name__)
 
@@ -102,3 +103,51 @@ def power_user_recommender(spark: SparkSession, data_dir: str, k: int = 5) -> Da
         F.col("recommendations").cast(RECS_SCHEMA["recommendations"].dataType).alias("recommendations"),
     )
     return ws.write(recs, "recommendations")
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
+_COLS = "app_id, app_name, review_id, language, author_steamid, timestamp_created, author_playtime_forever, recommended"
+
+POPULAR_GAMES_SQL = f"""
+WITH {q.INTERACTIONS},
+popular AS (SELECT app_name FROM interactions WHERE app_name IS NOT NULL GROUP BY app_name HAVING count(*) >= 200)
+SELECT {_COLS} FROM interactions WHERE app_name IN (SELECT app_name FROM popular)
+"""
+
+
+def _trim(src: str, name: str) -> str:
+    """Rows of ``src`` inside the exact discrete quartile fences, as CTE ``name``."""
+    return f"""
+{name}_ranked AS (SELECT author_playtime_forever AS x, row_number() OVER (ORDER BY author_playtime_forever) AS rn,
+                  count(*) OVER () AS n FROM {src} WHERE author_playtime_forever IS NOT NULL),
+{name}_q AS (SELECT min(x) FILTER (WHERE rn >= ceil(0.25 * n)) AS q1, min(x) FILTER (WHERE rn >= ceil(0.75 * n)) AS q3
+             FROM {name}_ranked),
+{name} AS (SELECT s.* FROM {src} s, {name}_q b
+           WHERE s.author_playtime_forever BETWEEN b.q1 - 2 * (b.q3 - b.q1) AND b.q3 + 2 * (b.q3 - b.q1))"""
+
+
+PLAYTIME_TRIM_SQL = f"WITH {q.INTERACTIONS}, {_trim('interactions', 'trimmed')} SELECT {_COLS} FROM trimmed"
+
+HEAVY_PLAYTIME_SQL = f"""
+WITH {q.INTERACTIONS}
+SELECT {_COLS} FROM interactions
+WHERE author_playtime_forever >= 5 * (SELECT avg(author_playtime_forever) FROM interactions)
+"""
+
+VALID_AUTHOR_IDS_SQL = f"""
+WITH {q.INTERACTIONS}
+SELECT {_COLS} FROM interactions
+WHERE regexp_full_match(trim(author_steamid), '[+-]?[0-9]+')
+  AND TRY_CAST(trim(author_steamid) AS BIGINT) >= 76560000000000000
+"""
+
+POWER_USER_COHORT_SQL = f"""
+WITH {q.INTERACTIONS},
+popular AS (SELECT * FROM interactions WHERE app_name IN (
+  SELECT app_name FROM interactions WHERE app_name IS NOT NULL GROUP BY app_name HAVING count(*) >= 200)),
+{_trim('popular', 'trimmed')},
+heavy AS (SELECT * FROM trimmed WHERE author_playtime_forever >= 5 * (SELECT avg(author_playtime_forever) FROM trimmed))
+SELECT {_COLS} FROM heavy
+WHERE regexp_full_match(trim(author_steamid), '[+-]?[0-9]+')
+  AND TRY_CAST(trim(author_steamid) AS BIGINT) >= 76560000000000000
+"""

@@ -10,6 +10,7 @@ from reviewlens.plans.workspace import Workspace
 from reviewlens.schemas import GAMES_COLUMNS
 from reviewlens.sources.csv import sink_csv
 from reviewlens.sources.json import scan_json, sink_json
+from reviewlens.plans import sqlparts as q
 
 
 def export_dashboard_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,33 @@ def export_games_json(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = games.select(*GAMES_COLUMNS).schema
     sink_json(games, ws.path("games_json"))
     return scan_json(spark, ws.path("games_json"), schema)
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
+GAMES_TABLE_SQL = f"WITH {q.GAMES} SELECT app_id, avg_sentiment, positive_ratio, review_count, total_reviews FROM games"
+
+GAME_REVIEWERS_SQL = f"""
+WITH {q.CLEAN}
+SELECT app_id, count(*) AS total_reviews, list_sort(list(author_steamid)) AS reviewers FROM clean GROUP BY app_id
+"""
+
+RECS_TO_ARRAYS_SQL = """
+SELECT user AS author_index, list_transform(recommendations, lambda x: x.item) AS recommended_apps,
+       list_transform(recommendations, lambda x: x.rating) AS recommendation_scores
+FROM stored_recs
+"""
+
+ENRICH_TOP_REC_SQL = f"""
+WITH {q.CLEAN}, {q.SUMMARY}, counts AS (SELECT app_id, count(*) AS total_reviews FROM clean GROUP BY app_id),
+firsts AS (SELECT user AS author_index, recommendations[1].item AS top_app_index FROM stored_recs)
+SELECT f.author_index, f.top_app_index, g.app_id, s.avg_sentiment, s.positive_ratio, s.review_count, c.total_reviews
+FROM firsts f LEFT JOIN model_games g ON g.app_index = f.top_app_index
+LEFT JOIN summary s ON s.app_id = g.app_id LEFT JOIN counts c ON c.app_id = g.app_id
+"""
+
+FLAT_RECOMMENDATIONS_SQL = f"WITH {q.FLAT} SELECT * FROM flat"
+
+EXPORT_METRICS_SQL = f"""
+WITH {q.GAMES}, c AS (SELECT (SELECT count(*) FROM games) AS games_rows, (SELECT count(*) FROM stored_recs) AS users_with_recs)
+SELECT games_rows, users_with_recs, games_rows > 0 AS games_ok, users_with_recs > 0 AS recs_ok FROM c
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import insights
 from reviewlens.plans import inputs
+from reviewlens.plans import sqlparts as q
 
 
 def review_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,45 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.stored_recs(spark, data_dir),
         inputs.model_games(spark, data_dir),
     )
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
+REVIEW_TRENDS_SQL = f"""
+WITH {q.CLEAN}
+SELECT app_id, date_trunc('month', {q.epoch('timestamp_created')}) AS month, count(*) AS reviews,
+       CASE WHEN count({q.boolean('recommended')}) > 0
+            THEN count(*) FILTER (WHERE {q.boolean('recommended')}) / count({q.boolean('recommended')}) END
+         AS recommended_share
+FROM clean GROUP BY 1, 2
+"""
+
+GAME_ENGAGEMENT_SQL = f"""
+WITH {q.CLEAN}
+SELECT app_id, count(*) AS reviews, count(DISTINCT author_steamid) AS distinct_reviewers,
+       avg({q.dbl('author_playtime_forever')}) AS mean_playtime_forever
+FROM clean GROUP BY app_id
+"""
+
+RECOMMENDATION_STRENGTH_SQL = """
+WITH el AS (SELECT unnest(recommendations) AS rec FROM stored_recs),
+per AS (SELECT rec.item AS item, count(*) AS times_recommended, avg(CAST(rec.rating AS DOUBLE)) AS mean_score,
+               max(CAST(rec.rating AS DOUBLE)) AS max_score FROM el GROUP BY rec.item)
+SELECT per.item, g.app_id, times_recommended, mean_score, max_score
+FROM per LEFT JOIN model_games g ON g.app_index = per.item
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {q.CLEAN}, active AS (SELECT DISTINCT author_steamid FROM clean),
+covered AS (SELECT DISTINCT a.author_steamid FROM active a JOIN model_users u USING (author_steamid)
+            JOIN stored_recs r ON r.user = u.author_index WHERE len(r.recommendations) > 0),
+items AS (SELECT DISTINCT rec.item AS item FROM (SELECT unnest(recommendations) AS rec FROM stored_recs)),
+c AS (SELECT (SELECT count(*) FROM active) AS active_users, (SELECT count(*) FROM covered) AS covered_users,
+             (SELECT count(*) FROM items WHERE item IN (SELECT app_index FROM model_games)) AS items_recommended,
+             (SELECT count(*) FROM model_games) AS catalogue_items)
+SELECT active_users, covered_users, active_users - covered_users AS cold_users,
+       CASE WHEN active_users > 0 THEN covered_users / active_users END AS coverage,
+       coalesce(CASE WHEN active_users > 0 THEN covered_users / active_users END >= 0.9, false) AS meets_target,
+       items_recommended, catalogue_items,
+       CASE WHEN catalogue_items > 0 THEN items_recommended / catalogue_items END AS diversity
+FROM c
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import profiling
 from reviewlens.plans import inputs
 from reviewlens.plans.workspace import Workspace
+from reviewlens.plans import sqlparts as q
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,157 @@ def profile_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ws.write(status, "quality_status")
     return measures
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
+
+DATASET_OVERVIEW_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM raw_reviews) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'raw_reviews') AS INTEGER) AS column_count
+FROM information_schema.columns WHERE table_name = 'raw_reviews'
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {q.int64('review_id')}, {q.int64('timestamp_updated')}) AS INTEGER) AS position, *
+FROM (SELECT * FROM raw_reviews ORDER BY {q.int64('review_id')}, {q.int64('timestamp_updated')} LIMIT 5)
+"""
+
+LANGUAGE_DISTRIBUTION_SQL = """
+WITH g AS (SELECT language, count(*) AS rows FROM raw_reviews GROUP BY language),
+top AS (SELECT * FROM g ORDER BY rows DESC, language ASC NULLS LAST LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, language ASC NULLS LAST) AS INTEGER) AS rank,
+       coalesce(language, 'NULL') AS language, rows, 100.0 * rows / sum(rows) OVER () AS percent
+FROM top
+"""
+
+LANGUAGE_COVERAGE_SQL = """
+SELECT count(*) FILTER (WHERE language = 'english') AS english_reviews,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE language = 'english') / count(*) END AS english_percent
+FROM raw_reviews
+"""
+
+KEY_NULL_RATES_SQL = """
+SELECT column_name, null_count, 100.0 * null_count / n AS null_percent FROM (
+  SELECT 'app_id' AS column_name, count(*) FILTER (WHERE app_id IS NULL) AS null_count, count(*) AS n FROM raw_reviews
+  UNION ALL SELECT 'review', count(*) FILTER (WHERE review IS NULL), count(*) FROM raw_reviews
+  UNION ALL SELECT 'author_steamid', count(*) FILTER (WHERE author_steamid IS NULL), count(*) FROM raw_reviews
+  UNION ALL SELECT 'recommended', count(*) FILTER (WHERE recommended IS NULL), count(*) FROM raw_reviews)
+"""
+
+REVIEW_LENGTH_STATS_SQL = """
+SELECT avg(coalesce(length(review), 0)) AS avg_length, CAST(min(coalesce(length(review), 0)) AS INTEGER) AS min_length,
+       CAST(max(coalesce(length(review), 0)) AS INTEGER) AS max_length
+FROM raw_reviews WHERE language = 'english'
+"""
+
+MOST_REVIEWED_GAMES_SQL = """
+WITH g AS (SELECT app_id, app_name, count(*) AS rows FROM raw_reviews GROUP BY app_id, app_name),
+top AS (SELECT * FROM g ORDER BY rows DESC, app_id ASC NULLS LAST, app_name ASC NULLS LAST LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, app_id ASC NULLS LAST, app_name ASC NULLS LAST) AS INTEGER) AS rank,
+       app_id, app_name,
+       CASE WHEN length(app_name) > 40 THEN substr(app_name, 1, 40) || '...' ELSE app_name END AS display_name, rows
+FROM top
+"""
+
+RECOMMENDATION_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT count(*) AS n, count(*) FILTER (WHERE {q.boolean('recommended')}) AS pos,
+                  count(*) FILTER (WHERE NOT {q.boolean('recommended')}) AS neg FROM raw_reviews)
+SELECT 'Positive' AS label, pos AS rows, 100.0 * pos / n AS percent FROM c WHERE pos > 0
+UNION ALL SELECT 'Negative', neg, 100.0 * neg / n FROM c WHERE neg > 0
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT count(*) AS authors, avg(n) AS avg_reviews_per_user, max(n) AS max_reviews_per_user
+FROM (SELECT author_steamid, count(*) AS n FROM raw_reviews GROUP BY author_steamid)
+"""
+
+DISTINCT_ENTITIES_SQL = """
+SELECT count(DISTINCT author_steamid) + max(CASE WHEN author_steamid IS NULL THEN 1 ELSE 0 END) AS unique_users,
+       count(DISTINCT app_id) + max(CASE WHEN app_id IS NULL THEN 1 ELSE 0 END) AS unique_games
+FROM raw_reviews
+"""
+
+DATA_QUALITY_SQL = """
+WITH c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE app_id IS NULL) + count(*) FILTER (WHERE review IS NULL)
+           + count(*) FILTER (WHERE author_steamid IS NULL) + count(*) FILTER (WHERE recommended IS NULL) AS nulls,
+         count(*) FILTER (WHERE language = 'english') AS en
+  FROM raw_reviews),
+s AS (SELECT 100.0 - 100.0 * nulls / (4 * n) AS completeness, 100.0 * en / n AS english_coverage FROM c)
+SELECT completeness, english_coverage, (completeness + english_coverage) / 2 AS overall,
+       CASE WHEN (completeness + english_coverage) / 2 >= 80 THEN 'EXCELLENT'
+            WHEN (completeness + english_coverage) / 2 >= 60 THEN 'GOOD' ELSE 'POOR' END AS status
+FROM s
+"""
+
+
+def _describe_sql(c: str) -> str:
+    x = q.dbl(c)
+    return (
+        f"SELECT '{c}' AS column_name, count({x}) AS count, avg({x}) AS mean, "
+        f"CASE WHEN count({x}) >= 2 THEN stddev_samp({x}) END AS stddev, min({x}) AS min, max({x}) AS max "
+        "FROM raw_reviews"
+    )
+
+
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL ".join(
+    _describe_sql(c)
+    for c in (
+        "votes_helpful",
+        "votes_funny",
+        "weighted_vote_score",
+        "comment_count",
+        "author_num_games_owned",
+        "author_num_reviews",
+        "author_playtime_forever",
+        "author_playtime_last_two_weeks",
+        "author_playtime_at_review",
+    )
+)
+
+PROFILE_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE language = 'english') AS en,
+         count(*) FILTER (WHERE app_id IS NULL) AS n_app, count(*) FILTER (WHERE review IS NULL) AS n_rev,
+         count(*) FILTER (WHERE author_steamid IS NULL) AS n_aut, count(*) FILTER (WHERE recommended IS NULL) AS n_rec,
+         avg(coalesce(length(review), 0)) FILTER (WHERE language = 'english') AS avg_len,
+         min(coalesce(length(review), 0)) FILTER (WHERE language = 'english') AS min_len,
+         max(coalesce(length(review), 0)) FILTER (WHERE language = 'english') AS max_len,
+         count(*) FILTER (WHERE {q.boolean('recommended')}) AS pos,
+         count(*) FILTER (WHERE NOT {q.boolean('recommended')}) AS neg,
+         count(DISTINCT author_steamid) + max(CASE WHEN author_steamid IS NULL THEN 1 ELSE 0 END) AS users,
+         count(DISTINCT app_id) + max(CASE WHEN app_id IS NULL THEN 1 ELSE 0 END) AS games
+  FROM raw_reviews),
+u AS (SELECT avg(k) AS avg_k, max(k) AS max_k FROM (SELECT count(*) AS k FROM raw_reviews GROUP BY author_steamid)),
+m AS (SELECT *, 100.0 - 100.0 * (n_app + n_rev + n_aut + n_rec) / (4 * n) AS completeness,
+             100.0 * en / n AS en_pct FROM c, u)
+SELECT measure, item, CAST(value AS DOUBLE) AS value FROM (
+  SELECT 'total_records' AS measure, '' AS item, n AS value FROM m
+  UNION ALL SELECT 'column_count', '', 22 FROM m
+  UNION ALL SELECT 'english_reviews', '', en FROM m
+  UNION ALL SELECT 'english_percent', '', en_pct FROM m
+  UNION ALL SELECT 'null_count', 'app_id', n_app FROM m
+  UNION ALL SELECT 'null_percent', 'app_id', 100.0 * n_app / n FROM m
+  UNION ALL SELECT 'null_count', 'review', n_rev FROM m
+  UNION ALL SELECT 'null_percent', 'review', 100.0 * n_rev / n FROM m
+  UNION ALL SELECT 'null_count', 'author_steamid', n_aut FROM m
+  UNION ALL SELECT 'null_percent', 'author_steamid', 100.0 * n_aut / n FROM m
+  UNION ALL SELECT 'null_count', 'recommended', n_rec FROM m
+  UNION ALL SELECT 'null_percent', 'recommended', 100.0 * n_rec / n FROM m
+  UNION ALL SELECT 'avg_length', '', avg_len FROM m
+  UNION ALL SELECT 'min_length', '', min_len FROM m
+  UNION ALL SELECT 'max_length', '', max_len FROM m
+  UNION ALL SELECT 'recommended_count', 'Positive', pos FROM m WHERE pos > 0
+  UNION ALL SELECT 'recommended_percent', 'Positive', 100.0 * pos / n FROM m WHERE pos > 0
+  UNION ALL SELECT 'recommended_count', 'Negative', neg FROM m WHERE neg > 0
+  UNION ALL SELECT 'recommended_percent', 'Negative', 100.0 * neg / n FROM m WHERE neg > 0
+  UNION ALL SELECT 'unique_users', '', users FROM m
+  UNION ALL SELECT 'unique_games', '', games FROM m
+  UNION ALL SELECT 'avg_reviews_per_user', '', avg_k FROM m
+  UNION ALL SELECT 'max_reviews_per_user', '', max_k FROM m
+  UNION ALL SELECT 'completeness', '', completeness FROM m
+  UNION ALL SELECT 'overall_quality', '', (completeness + en_pct) / 2 FROM m)
+"""

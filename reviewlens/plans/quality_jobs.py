@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import quality
 from reviewlens.plans import inputs
 from reviewlens.plans.workspace import Workspace
+from reviewlens.plans import sqlparts as q
 
 
 def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +21,27 @@ def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.stored_recs(spark, data_dir),
     )
     return ws.write(report, "validation_report")
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
+VALIDATE_OUTPUTS_SQL = f"""
+WITH {q.GAMES},
+v AS (SELECT
+  (SELECT count(*) FROM clean) AS clean_rows,
+  (SELECT count(*) FILTER (WHERE review IS NULL OR app_id IS NULL OR author_steamid IS NULL) / count(*) FROM clean)
+    AS null_share,
+  (SELECT count(DISTINCT language) FROM clean) AS langs,
+  (SELECT count(*) FROM review_sentiment
+     WHERE sentiment_score IS NOT NULL AND (sentiment_score < 0 OR sentiment_score > 1)) AS bad_scores,
+  (SELECT count(*) FILTER (WHERE review_id IN (SELECT review_id FROM review_sentiment)) / count(*)
+     FROM (SELECT DISTINCT review_id FROM clean)) AS scored_share,
+  (SELECT count(*) FROM summary s WHERE NOT EXISTS (SELECT 1 FROM games g WHERE g.app_id = s.app_id)) AS lost,
+  (SELECT count(*) FILTER (WHERE len(recommendations) > 0) / count(*) FROM stored_recs) AS nonempty)
+SELECT 'clean_rows' AS "check", CAST(clean_rows AS DOUBLE) AS observed, coalesce(clean_rows >= 1, false) AS passed FROM v
+UNION ALL SELECT 'clean_key_null_share', null_share, coalesce(null_share < 0.001, false) FROM v
+UNION ALL SELECT 'clean_languages', langs, coalesce(langs = 1, false) FROM v
+UNION ALL SELECT 'scores_out_of_range', bad_scores, coalesce(bad_scores = 0, false) FROM v
+UNION ALL SELECT 'clean_reviews_scored', scored_share, coalesce(scored_share = 1.0, false) FROM v
+UNION ALL SELECT 'games_lost_in_join', lost, coalesce(lost = 0, false) FROM v
+UNION ALL SELECT 'nonempty_recs', nonempty, coalesce(nonempty = 1.0, false) FROM v
+"""

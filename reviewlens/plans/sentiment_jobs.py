@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import sentiment
 from reviewlens.plans import inputs
 from reviewlens.plans.workspace import Workspace
+from reviewlens.plans import sqlparts as q
 
 
 def game_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,45 @@ def lexicon_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = inputs.clean_rows(spark, data_dir).select("review_id", "app_id", "review")
     scored = sentiment.score_sentiment(clean)
     return sentiment.label_sentiment(scored).select("review_id", "app_id", "sentiment_score", "derived_label")
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
+GAME_SENTIMENT_SUMMARY_SQL = f"WITH {q.SUMMARY} SELECT app_id, avg_sentiment, review_count, positive_ratio FROM summary"
+
+LABEL_THRESHOLD_SQL = """
+SELECT review_id, app_id, sentiment_score,
+       CASE WHEN coalesce(sentiment_score > 0.6, false) THEN 'POSITIVE' ELSE 'NEGATIVE' END AS derived_label
+FROM review_sentiment
+"""
+
+LABEL_SUMMARY_SQL = f"WITH {q.LABELS} SELECT * FROM labels"
+
+RUN_METRICS_SQL = """
+SELECT count(*) AS total_reviews_processed, avg(sentiment_score) AS average_sentiment_score,
+       count(DISTINCT app_id) + max(CASE WHEN app_id IS NULL THEN 1 ELSE 0 END) AS unique_games
+FROM review_sentiment
+"""
+
+
+def _lexicon_sql() -> str:
+    pos = ", ".join(f"'{w}'" for w in sentiment.DEFAULT_LEXICON.positive)
+    neg = ", ".join(f"'{w}'" for w in sentiment.DEFAULT_LEXICON.negative)
+    tokens = "string_split_regex(lower(substr(review, 1, 512)), '[^a-z0-9_]+')"
+    return f"""
+WITH {q.CLEAN}, counted AS (
+  SELECT review_id, app_id, review,
+         len(list_filter({tokens}, lambda w: list_contains([{pos}], w))) AS p,
+         len(list_filter({tokens}, lambda w: list_contains([{neg}], w))) AS n
+  FROM clean),
+scored AS (
+  SELECT review_id, app_id,
+         CASE WHEN regexp_full_match(review, '[\\p{{Z}}\\t\\n\\v\\f\\r\\x{{1C}}-\\x{{1F}}\\x{{85}}]*') THEN 0.5
+              ELSE CAST(p + 1 AS DOUBLE) / (p + n + 2) END AS sentiment_score
+  FROM counted)
+SELECT review_id, app_id, sentiment_score,
+       CASE WHEN sentiment_score > 0.6 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS derived_label
+FROM scored
+"""
+
+
+LEXICON_SCORES_SQL = _lexicon_sql()
