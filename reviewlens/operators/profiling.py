@@ -155,11 +155,13 @@ def distinct_entities(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_entities(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_entities(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of distinct authors and games (null counted as a value).
 
     Each task keeps a fixed-size sketch, so the cost does not grow with the number of
-    distinct values; ``rsd`` is the relative standard deviation of the estimate.
+    distinct values; ``rsd`` is the relative standard deviation of the estimate (2% keeps
+    estimates within 5% of the exact count with high probability at a third of the per-row
+    cost of 1%).
     """
 
     def est(c: str):
