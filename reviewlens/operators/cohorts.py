@@ -82,14 +82,34 @@ def power_user_cohort(
     k: float = 2.0,
     factor: float = 5.0,
     min_id: int = VALID_ID_BOUND,
+    col: str = "author_playtime_forever",
     workspace: Workspace | None = None,
-) -> list[DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """The four filters in order, each statistic taken on the previous step's output.
 
-    Returns the output of every step, so callers can report the count after each one.
+    Returns the cohort and a ``step, rows`` report of the rows left after each step.  Rows of
+    popular games are marked with the later steps' conditions, so the report is one
+    aggregation instead of one job per step.
     """
     popular = filter_popular_items(interactions, "app_name", min_count)
-    trimmed = remove_outliers(popular, "author_playtime_forever", k, 0.0, workspace)
-    heavy = filter_power_users(trimmed, "author_playtime_forever", factor)
-    valid = filter_valid_user_ids(heavy, "author_steamid", min_id)
-    return [popular, trimmed, heavy, valid]
+    quart = exact_quantiles(popular, col, [0.25, 0.75], workspace=workspace)
+    fences = quart.select(_fences(F.col("q0"), F.col("q1"), k).alias("f")).scalar()
+    x = F.col(col)
+    in_fences = F.coalesce(x.between(fences.getField("lo"), fences.getField("hi")), F.lit(False))
+    trimmed_mean = popular.where(in_fences).agg(F.avg(col)).scalar()
+    heavy = F.coalesce(x >= F.lit(factor) * trimmed_mean, F.lit(False))
+    valid = F.coalesce(F.col("author_steamid").try_cast("bigint") >= F.lit(min_id), F.lit(False))
+    marked = popular.select("*", in_fences.alias("_trim"), (in_fences & heavy).alias("_heavy"))
+    marked = marked.withColumn("_valid", F.col("_heavy") & valid)
+    cohort = marked.where("_valid").select(*interactions.columns)
+    counts = marked.agg(
+        F.count(F.lit(1)).alias("popular_games"),
+        F.count_if("_trim").alias("playtime_trim"),
+        F.count_if("_heavy").alias("heavy_playtime"),
+        F.count_if("_valid").alias("valid_author_ids"),
+    )
+    steps = ["popular_games", "playtime_trim", "heavy_playtime", "valid_author_ids"]
+    report = counts.select(
+        F.inline(F.array(*[F.struct(F.lit(s_).alias("step"), F.col(s_).alias("rows")) for s_ in steps]))
+    )
+    return cohort, report

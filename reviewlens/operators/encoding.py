@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import exact_true, parse_bool, split_unit
-from reviewlens.operators.ordering import dense_index
+from reviewlens.operators.ordering import dense_index, with_global_position
 from reviewlens.plans.workspace import Workspace
 
 
@@ -53,6 +53,48 @@ def frequency_index(df: DataFrame, col: str, workspace: Workspace | None = None)
     return dense_index(counts, [F.desc("reviews"), F.asc("key")], "index", workspace=workspace, name=f"freq_{col}")
 
 
+def key_indexes(
+    df: DataFrame, keys: dict[str, str], by: str = "frequency", workspace: Workspace | None = None
+) -> DataFrame:
+    """Indexes of several key columns from one scan: ``kind, key, reviews, index``.
+
+    ``keys`` maps a kind name to its column.  One ``GROUPING SETS`` aggregation counts rows per
+    key of every kind (a single shuffle, combined map-side), and one range-partitioned ordering
+    numbers all kinds; each kind's index subtracts the position where the kind starts.
+    ``by="frequency"`` orders keys by rows descending, then text (``StringIndexer``'s order);
+    ``by="text"`` orders them by text.  Keys are compared as text; null keys are left out.
+    """
+    if by not in ("frequency", "text"):
+        raise ValueError("by must be 'frequency' or 'text'")
+    kinds = list(keys)
+    cols = [F.col(keys[k]).cast("string").alias(f"_k{i}") for i, k in enumerate(kinds)]
+    names = [f"_k{i}" for i in range(len(kinds))]
+    grouped = df.select(*cols).groupingSets([[n] for n in names], *names).agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("reviews")
+    )
+    # In the grouping set of column i, every other column's bit is set.
+    full = (1 << len(kinds)) - 1
+    kind_of = F.lit(None).cast("string")
+    key_of = F.lit(None).cast("string")
+    for i, k in enumerate(kinds):
+        gid = full ^ (1 << (len(kinds) - 1 - i))
+        kind_of = F.when(F.col("_gid") == gid, F.lit(k)).otherwise(kind_of)
+        key_of = F.when(F.col("_gid") == gid, F.col(names[i])).otherwise(key_of)
+    counts = grouped.select(kind_of.alias("kind"), key_of.alias("key"), "reviews").where(F.col("key").isNotNull())
+    order = [F.asc("kind"), F.desc("reviews"), F.asc("key")] if by == "frequency" else [F.asc("kind"), F.asc("key")]
+    positioned = with_global_position(counts, order, "_pos", workspace=workspace, name=f"{by}_indexes")
+    # One row per kind: bounded by the number of key columns, so broadcasting it is safe.
+    starts = positioned.groupBy("kind").agg(F.min("_pos").alias("_start"))
+    return positioned.join(F.broadcast(starts), "kind").select(
+        "kind", "key", "reviews", (F.col("_pos") - F.col("_start")).cast("int").alias("index")
+    )
+
+
+def index_of(indexes: DataFrame, kind: str, key_col: str, index_col: str) -> DataFrame:
+    """One kind of :func:`key_indexes` as a two-column mapping ``key_col, index_col``."""
+    return indexes.where(F.col("kind") == kind).select(F.col("key").alias(key_col), F.col("index").alias(index_col))
+
+
 def attach_indexes(
     df: DataFrame,
     users: DataFrame,

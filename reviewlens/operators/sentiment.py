@@ -29,7 +29,6 @@ POSITIVE_THRESHOLD = 0.6
 # U+001C..U+001F, the characters a Python ``str.strip()`` removes.
 _BLANK = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]*$"
 _PY_BLANK = re.compile(r"^[\s\x1c-\x1f]*$")
-_SEPARATORS = r"[^a-z0-9_]+"
 _PY_WORD = re.compile(r"[a-z0-9_]+")
 
 
@@ -48,15 +47,20 @@ class Lexicon:
     positive: tuple[str, ...]
     negative: tuple[str, ...]
 
+    def _pattern(self, words: Sequence[str]) -> str:
+        # A whole word: not preceded or followed by an ASCII letter, digit or underscore.
+        return r"(?<![a-z0-9_])(" + "|".join(re.escape(w) for w in words) + r")(?![a-z0-9_])"
+
     def column(self, text: Column) -> Column:
         """The score of ``text`` (already cut to length) as a native expression.
 
         Words are maximal runs of ASCII letters, digits and underscores of the lower-cased
-        text; every other character separates words.
+        text; every other character separates words.  Each polarity is one regular-expression
+        scan, evaluated in generated JVM code.
         """
-        tokens = F.split(F.lower(text), _SEPARATORS)
-        p = F.size(F.filter(tokens, lambda w: w.isin(list(self.positive))))
-        n = F.size(F.filter(tokens, lambda w: w.isin(list(self.negative))))
+        low = F.lower(text)
+        p = F.regexp_count(low, F.lit(self._pattern(self.positive)))
+        n = F.regexp_count(low, F.lit(self._pattern(self.negative)))
         return (p + 1).cast("double") / (p + n + 2)
 
     def __call__(self, texts: Sequence[str]) -> list[dict[str, float]]:

@@ -16,7 +16,6 @@ from reviewlens.plans import sqlparts as q
 log = logging.getLogger(__name__)
 
 PLAYTIME = "author_playtime_forever"
-STEPS = ("popular_games", "playtime_trim", "heavy_playtime", "valid_author_ids")
 
 
 def popular_games_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +46,10 @@ def valid_author_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_cohort(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
     """Run the four cohort steps, store the cohort and a report of the rows after each step."""
-    steps = cohorts.power_user_cohort(inputs.interaction_rows(spark, data_dir), workspace=ws)
-    cohort = ws.write(steps[-1], "cohort")
-    counts = [(name, step.count()) for name, step in zip(STEPS[:-1], steps[:-1])]
-    counts.append((STEPS[-1], cohort.count()))
-    for name, n in counts:
-        log.info("power-user cohort after %s: %d rows", name, n)
-    report = spark.createDataFrame(counts, "step string, rows bigint")
-    ws.write(report, "cohort_report")
+    cohort, report = cohorts.power_user_cohort(inputs.interaction_rows(spark, data_dir), workspace=ws)
+    cohort = ws.write(cohort, "cohort")
+    for r in ws.write(report, "cohort_report").collect():
+        log.info("power-user cohort after %s: %d rows", r.step, r.rows)
     return cohort
 
 
@@ -88,12 +83,11 @@ def power_user_recommender(spark: SparkSession, data_dir: str, k: int = 5) -> Da
         log.warning("power-user cohort is empty: no model trained, no recommendations written")
         ws.write(spark.createDataFrame([("empty_cohort", 0.0)], "metric string, value double"), "report")
         return ws.write(spark.createDataFrame([], RECS_SCHEMA), "recommendations")
-    authors = encoding.author_mapping(cohort, ws)
-    titles = encoding.game_name_mapping(cohort, ws)
-    rated = encoding.ratings_explicit(
-        cohort.join(authors, "author_steamid").join(titles, "app_name"), "recommended"
-    ).select(F.col("author_index").alias("user"), F.col("app_index").alias("item"), "rating")
-    rated = ws.write(rated, "ratings")
+    maps = ws.write(encoding.key_indexes(cohort, {"author": "author_steamid", "title": "app_name"}, "text", ws), "maps")
+    authors = encoding.index_of(maps, "author", "author_steamid", "user")
+    titles = encoding.index_of(maps, "title", "app_name", "item")
+    rated = encoding.ratings_explicit(cohort.join(authors, "author_steamid").join(titles, "app_name"), "recommended")
+    rated = ws.write(rated.select("user", "item", "rating"), "ratings")
     train, test = rated.randomSplit([0.8, 0.2], 42)
     model = recommend.fit_als_explicit(train, rank=15, max_iter=10, reg=0.1)
     rmse = recommend.evaluate_rmse(recommend.predict_ratings(model, test))
