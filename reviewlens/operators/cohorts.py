@@ -6,11 +6,13 @@ small aggregate, so the statistic is computed on the cluster and never collected
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.ordering import exact_quantiles
-from reviewlens.plans.workspace import Workspace
+from reviewlens.plans.workspace import Workspace, workspace_for
 
 VALID_ID_BOUND = 76560000000000000
 
@@ -88,11 +90,12 @@ def power_user_cohort(
     """The four filters in order, each statistic taken on the previous step's output.
 
     Returns the cohort and a ``step, rows`` report of the rows left after each step.  Rows of
-    popular games are marked with the later steps' conditions, so the report is one
-    aggregation instead of one job per step.
+    popular games are marked with the later steps' conditions and stored once, so the
+    statistics are computed once and both outputs read the stored rows.
     """
+    ws = workspace_for(interactions, "power_user_cohort", workspace)
     popular = filter_popular_items(interactions, "app_name", min_count)
-    quart = exact_quantiles(popular, col, [0.25, 0.75], workspace=workspace)
+    quart = exact_quantiles(popular, col, [0.25, 0.75], workspace=ws)
     fences = quart.select(_fences(F.col("q0"), F.col("q1"), k).alias("f")).scalar()
     x = F.col(col)
     in_fences = F.coalesce(x.between(fences.getField("lo"), fences.getField("hi")), F.lit(False))
@@ -100,7 +103,7 @@ def power_user_cohort(
     heavy = F.coalesce(x >= F.lit(factor) * trimmed_mean, F.lit(False))
     valid = F.coalesce(F.col("author_steamid").try_cast("bigint") >= F.lit(min_id), F.lit(False))
     marked = popular.select("*", in_fences.alias("_trim"), (in_fences & heavy).alias("_heavy"))
-    marked = marked.withColumn("_valid", F.col("_heavy") & valid)
+    marked = ws.write(marked.withColumn("_valid", F.col("_heavy") & valid), f"cohort-marked-{uuid.uuid4().hex[:8]}")
     cohort = marked.where("_valid").select(*interactions.columns)
     counts = marked.agg(
         F.count(F.lit(1)).alias("popular_games"),

@@ -9,6 +9,8 @@ list of partition sizes, one row per partition, which is broadcast.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def with_global_position(
     ws = workspace_for(df, "ordering", workspace)
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    stored = ws.write(ranged, f"ranked-{name}")
+    stored = ws.write(ranged, f"ranked-{name}-{uuid.uuid4().hex[:8]}")
     amount = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     sizes = stored.groupBy("_part").agg(F.sum(amount).alias("_size"))
     # At most one row per partition: a single-partition window here is bounded.

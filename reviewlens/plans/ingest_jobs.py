@@ -18,7 +18,7 @@ def ingest_csv_export(spark: SparkSession, csv_path: str, out_path: str) -> Data
     every later job reads the splittable Parquet copy.
     """
     raw = scan_csv(spark, csv_path, RAW_SCHEMA, multiline=True)
-    raw.write.mode("overwrite").parquet(out_path)
+    raw.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

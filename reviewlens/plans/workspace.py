@@ -50,9 +50,12 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as Parquet under ``name`` and return the stored table."""
+        """Write ``df`` as Parquet under ``name`` and return the stored table.
+
+        Run folders are new, so a name that already exists is an error, never a deletion.
+        """
         path = self.path(name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

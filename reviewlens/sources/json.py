@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def sink_json(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with JSON lines files, one object per row; null fields are left out."""
-    df.write.mode("overwrite").json(path)
+def sink_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write JSON lines files, one object per row; null fields are left out.
+
+    An existing path is an error unless ``mode`` says otherwise.
+    """
+    df.write.mode(mode).json(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

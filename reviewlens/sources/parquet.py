@@ -31,9 +31,13 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: StructType | None = N
     raise FileNotFoundError(f"none of the table paths exist: {missing}")
 
 
-def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Parquet table at ``path``.
+
+    By default an existing table is an error; ``mode="overwrite"`` replaces it, which deletes
+    what is there, so callers pass it only for tables they own.
+    """
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
