@@ -32,10 +32,18 @@ def parse_double(c: str | Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
+# Texts that are plain integers: optional sign and surrounding white space.
+_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+
+
 def parse_int(c: str | Column) -> Column:
-    """Text as a 32-bit integer, decimals truncated toward zero, out of range null."""
-    c = _col(c)
-    return F.coalesce(c.try_cast("int"), parse_double(c).try_cast("int"))
+    """Text as a 32-bit integer, decimals truncated toward zero, out of range null.
+
+    Every 32-bit integer is exact in a double, so reading through a double gives the same
+    values as an integer parse, and it avoids the costly failure path of an exact integer cast
+    on texts such as "19.0".
+    """
+    return parse_double(c).try_cast("int")
 
 
 def parse_long(c: str | Column) -> Column:
@@ -45,7 +53,7 @@ def parse_long(c: str | Column) -> Column:
     through a wide decimal so truncation is exact too.
     """
     c = _col(c)
-    return F.coalesce(c.try_cast("bigint"), c.try_cast(_WIDE_DECIMAL).try_cast("bigint"))
+    return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("bigint")).otherwise(c.try_cast(_WIDE_DECIMAL).try_cast("bigint"))
 
 
 def parse_bool(c: str | Column) -> Column:
