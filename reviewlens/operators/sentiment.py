@@ -1,15 +1,15 @@
 """Sentiment scoring and per-game sentiment summaries.
 
-Scoring takes the first ``max_chars`` characters of the raw review text and returns the
-positive-class probability.  Null or blank text, a missing positive label and a per-row model
-error give the neutral score 0.5.
+Scoring reads the whole raw review text and returns the positive-class probability.  Null or
+blank text, a missing positive label and a per-row model error give the neutral score 0.5.
 
 Two scorers share that contract:
 
 * :class:`Lexicon` counts positive and negative words with native column expressions, so the
   whole scoring stage stays in generated JVM code;
 * :func:`score_with_model` runs a caller's model in an iterator pandas UDF: the model is built
-  once per task and called on Arrow batches, never once per row.
+  once per task and called on Arrow batches, never once per row.  A model with an input limit
+  scores every consecutive chunk of the text, and chunk scores are combined by length.
 """
 
 from __future__ import annotations
@@ -93,24 +93,28 @@ def score_sentiment(
     df: DataFrame,
     scorer: Lexicon = DEFAULT_LEXICON,
     col: str = "review",
-    max_chars: int = 512,
     neutral: float = NEUTRAL,
     out: str = "sentiment_score",
 ) -> DataFrame:
-    """Add ``out``, the lexicon score of the first ``max_chars`` characters of ``col``."""
-    text = F.substring(F.col(col), 1, max_chars)
-    score = F.when(_is_blank_expr(F.col(col)), F.lit(neutral)).otherwise(scorer.column(text))
+    """Add ``out``, the lexicon score of the whole text in ``col``."""
+    score = F.when(_is_blank_expr(F.col(col)), F.lit(neutral)).otherwise(scorer.column(F.col(col)))
     return df.withColumn(out, score)
 
 
 ModelFactory = Callable[[], Callable[[list[str]], Sequence[Mapping[str, float]]]]
 
 
+def _chunks(text: str, max_chars: int | None) -> list[str]:
+    if not max_chars or len(text) <= max_chars:
+        return [text]
+    return [text[i : i + max_chars] for i in range(0, len(text), max_chars)]
+
+
 def score_with_model(
     df: DataFrame,
     model_factory: ModelFactory,
     col: str = "review",
-    max_chars: int = 512,
+    max_chars: int | None = None,
     neutral: float = NEUTRAL,
     positive_label: str = "POSITIVE",
     out: str = "sentiment_score",
@@ -119,41 +123,60 @@ def score_with_model(
 
     ``model_factory()`` builds the classifier once per task; the classifier takes a list of
     texts and returns, for each, a mapping from label to probability.  The positive label is
-    matched ignoring case.  If a batch fails, its rows are retried one by one so only the
-    failing rows get ``neutral``.  A failure to build the model fails the job.  Arrow batch
-    size follows ``spark.sql.execution.arrow.maxRecordsPerBatch``.
+    matched ignoring case.  ``max_chars`` is the model's input limit: a longer text is scored
+    as consecutive chunks of at most that many characters and the chunk scores are averaged,
+    weighted by chunk length, so the whole text counts.  If a batch fails, its texts are
+    retried one by one so only the failing rows get ``neutral``.  A failure to build the model
+    fails the job.  Arrow batch size follows ``spark.sql.execution.arrow.maxRecordsPerBatch``.
     """
     wanted = positive_label.lower()
 
-    def positive_score(result: Mapping[str, float] | None) -> float:
+    def positive_score(result: Mapping[str, float] | None) -> float | None:
         if not result:
-            return neutral
+            return None
         for label, value in result.items():
             if str(label).lower() == wanted and value is not None:
                 return float(value)
-        return neutral
+        return None
+
+    def run(model, texts: list[str]) -> list[float | None]:
+        try:
+            results = list(model(texts))
+            if len(results) != len(texts):
+                raise ValueError("model returned a different number of results")
+            return [positive_score(r) for r in results]
+        except Exception:
+            out_scores = []
+            for t in texts:
+                try:
+                    out_scores.append(positive_score(list(model([t]))[0]))
+                except Exception:
+                    out_scores.append(None)
+            return out_scores
 
     @F.pandas_udf("double")
     def infer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = model_factory()
         for texts in batches:
             scores = [neutral] * len(texts)
-            idx = [i for i, t in enumerate(texts) if isinstance(t, str) and not _PY_BLANK.match(t)]
-            cut = [texts.iat[i][:max_chars] for i in idx]
-            if cut:
-                try:
-                    results = list(model(cut))
-                    if len(results) != len(cut):
-                        raise ValueError("model returned a different number of results")
-                except Exception:
-                    results = []
-                    for t in cut:
-                        try:
-                            results.append(list(model([t]))[0])
-                        except Exception:
-                            results.append(None)
-                for i, r in zip(idx, results):
-                    scores[i] = positive_score(r)
+            owners, pieces = [], []
+            for i, t in enumerate(texts):
+                if isinstance(t, str) and not _PY_BLANK.match(t):
+                    for piece in _chunks(t, max_chars):
+                        owners.append(i)
+                        pieces.append(piece)
+            if pieces:
+                piece_scores = run(model, pieces)
+                parts: dict[int, list[tuple[float | None, int]]] = {}
+                for i, piece, sc in zip(owners, pieces, piece_scores):
+                    parts.setdefault(i, []).append((sc, len(piece)))
+                for i, chunk_scores in parts.items():
+                    if any(sc is None for sc, _ in chunk_scores):
+                        scores[i] = neutral
+                    elif len(chunk_scores) == 1:
+                        scores[i] = chunk_scores[0][0]
+                    else:
+                        scores[i] = sum(sc * n for sc, n in chunk_scores) / sum(n for _, n in chunk_scores)
             yield pd.Series(scores, dtype="float64")
 
     return df.withColumn(out, infer(F.col(col)))

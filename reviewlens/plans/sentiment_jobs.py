@@ -35,7 +35,7 @@ def sentiment_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lexicon scores and labels of every clean English review (first 512 characters)."""
+    """Lexicon scores and labels of every clean English review, over the whole text."""
     clean = inputs.clean_rows(spark, data_dir).select("review_id", "app_id", "review")
     scored = sentiment.score_sentiment(clean)
     return sentiment.label_sentiment(scored).select("review_id", "app_id", "sentiment_score", "derived_label")
@@ -62,7 +62,7 @@ FROM review_sentiment
 def _lexicon_sql() -> str:
     pos = ", ".join(f"'{w}'" for w in sentiment.DEFAULT_LEXICON.positive)
     neg = ", ".join(f"'{w}'" for w in sentiment.DEFAULT_LEXICON.negative)
-    tokens = "string_split_regex(lower(substr(review, 1, 512)), '[^a-z0-9_]+')"
+    tokens = "string_split_regex(lower(review), '[^a-z0-9_]+')"
     return f"""
 WITH {q.CLEAN}, counted AS (
   SELECT review_id, app_id, review,

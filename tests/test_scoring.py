@@ -32,10 +32,17 @@ def test_native_and_model_paths_agree(spark):
     assert native[0] > 0.5 > native[1]
 
 
-def test_only_characters_up_to_the_limit_count(spark):
-    df = spark.createDataFrame([(1, "a" * 512 + " awful"), (2, "a" * 512 + " great")], "id int, review string")
+def test_the_whole_text_counts(spark):
+    df = spark.createDataFrame([(1, "a " * 5000 + " awful"), (2, "a " * 5000 + " great")], "id int, review string")
     got = [r.sentiment_score for r in score_sentiment(df).orderBy("id").collect()]
-    assert got[0] == got[1]
+    assert got[0] < 0.5 < got[1]
+
+
+def test_a_model_with_an_input_limit_scores_every_chunk(spark):
+    df = spark.createDataFrame([(1, "great " * 100 + "awful " * 100)], "id int, review string")
+    score = score_with_model(df, lambda: DEFAULT_LEXICON, max_chars=64).first().sentiment_score
+    whole = score_sentiment(df).first().sentiment_score
+    assert 0.3 < score < 0.7 and 0.3 < whole < 0.7
 
 
 def test_a_failing_row_gets_the_neutral_score_alone(spark):
