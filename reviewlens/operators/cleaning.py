@@ -104,6 +104,21 @@ def project_typed(df: DataFrame) -> DataFrame:
     )
 
 
+# Columns the power-user recommender reads as numbers.
+PLAYTIME_COLUMNS = ["author_playtime_forever", "author_playtime_at_review", "author_playtime_last_two_weeks"]
+COUNTER_COLUMNS = ["votes_helpful", "votes_funny", "author_num_games_owned", "author_num_reviews"]
+
+
+def coerce_types(df: DataFrame) -> DataFrame:
+    """Cast in place: the three playtimes to double, four counters to int, and ``recommended``
+    to a boolean that is true only for the exact text 'True' (so a null vote becomes false)."""
+    casts = {c: parse_double(c) for c in PLAYTIME_COLUMNS if c in df.columns}
+    casts.update({c: parse_int(c) for c in COUNTER_COLUMNS if c in df.columns})
+    if "recommended" in df.columns:
+        casts["recommended"] = exact_true("recommended")
+    return df.withColumns(casts)
+
+
 def project_interactions(df: DataFrame) -> DataFrame:
     """The interaction columns of the power-user recommender.
 

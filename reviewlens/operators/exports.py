@@ -39,6 +39,11 @@ def games_table(summary: DataFrame, metadata: DataFrame) -> DataFrame:
     return summary.join(metadata.select("app_id", "total_reviews"), "app_id", "inner").select(*GAMES_COLUMNS)
 
 
+def game_summary(summary: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The games table sorted by mean sentiment, then review count (both descending), then id."""
+    return games_table(summary, metadata).orderBy(*games_csv_order())
+
+
 def games_csv_order() -> list:
     """The order of the dashboard download: best sentiment, then most reviews, then id."""
     return [F.desc_nulls_last("avg_sentiment"), F.desc_nulls_last("review_count"), F.asc("app_id")]

@@ -1,10 +1,11 @@
 """Positions in a global order without sending every row through one task.
 
 A window ``row_number() OVER (ORDER BY k)`` with no partition moves the whole table into a
-single task.  Instead, rows are range-partitioned on the order, the partition of each row is
-stored (so a retried task can never see different boundaries), each partition counts its rows,
-and every row adds the sizes of the partitions before its own.  The only small table is the
-list of partition sizes, one row per partition, which is broadcast.
+single task.  Instead, rows are range-partitioned on the order and sorted within their
+partition; the partition and the position inside it are stored (so a retried task can never
+see different boundaries), each partition counts its rows, and every row adds the sizes of the
+partitions before its own.  The only small table is the list of partition sizes, one row per
+partition, which is broadcast.
 """
 
 from __future__ import annotations
@@ -40,21 +41,29 @@ def with_global_position(
     """
     ws = workspace_for(df, "ordering", workspace)
     n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    stored = ws.write(ranged, f"ranked-{name}-{uuid.uuid4().hex[:8]}")
-    amount = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    sizes = stored.groupBy("_part").agg(F.sum(amount).alias("_size"))
+    ranged = df.repartitionByRange(n, *order)
+    if weight is None:
+        # Within each range partition, sort locally and take the documented layout of
+        # monotonically_increasing_id: partition id in the upper 31 bits, row number within the
+        # partition in the lower 33.  Stored once, the numbering needs no further shuffle.
+        numbered = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+        stored = ws.write(numbered, f"ranked-{name}-{uuid.uuid4().hex[:8]}")
+        stored = stored.withColumn("_part", F.shiftright("_mid", 33).cast("int")).withColumn(
+            "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+        ).drop("_mid")
+        sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    else:
+        ranged = ranged.withColumn("_part", F.spark_partition_id())
+        stored = ws.write(ranged, f"ranked-{name}-{uuid.uuid4().hex[:8]}")
+        amount = F.col(weight).cast("long")
+        sizes = stored.groupBy("_part").agg(F.sum(amount).alias("_size"))
+        in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        stored = stored.withColumn("_local", F.sum(amount).over(in_part))
     # At most one row per partition: a single-partition window here is bounded.
     before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
-    in_part = Window.partitionBy("_part").orderBy(*order)
-    if weight is None:
-        local = F.row_number().over(in_part)
-    else:
-        local = F.sum(amount).over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = stored.withColumn("_local", local)
     return (
-        numbered.join(F.broadcast(offsets), "_part")
+        stored.join(F.broadcast(offsets), "_part")
         .withColumn(out, F.col("_offset") + F.col("_local"))
         .drop("_part", "_offset", "_local")
     )

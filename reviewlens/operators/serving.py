@@ -100,6 +100,16 @@ def game_details(games: DataFrame, requests: DataFrame) -> DataFrame:
     return games.join(requests.select("app_id").distinct(), "app_id", "left_semi").select(*games.columns)
 
 
+def overall_stats(games: DataFrame) -> DataFrame:
+    """Game count, unweighted mean sentiment and positive ratio, and total scored reviews."""
+    return stats_summary(games).select("total_games", "average_sentiment", "average_positive_ratio", "total_reviews")
+
+
+def sentiment_tiers(games: DataFrame, low: float = 0.4, high: float = 0.7) -> DataFrame:
+    """Games above ``high``, from ``low`` to ``high`` inclusive, and below ``low``; nulls in none."""
+    return stats_summary(games, low, high).select("high_sentiment", "medium_sentiment", "low_sentiment")
+
+
 def stats_summary(games: DataFrame, low: float = 0.4, high: float = 0.7) -> DataFrame:
     """Game count, unweighted means, total reviews and sentiment tiers, in one pass."""
     s = F.col("avg_sentiment")

@@ -188,3 +188,18 @@ def test_operators_accept_empty_input(spark):
     assert serving.stats_summary(games).first().total_reviews == 0
     assert serving.kpi_deltas(games).first().total_games == 0
     assert sum(r.games for r in serving.sentiment_histogram(games).collect()) == 0
+
+
+def test_coerce_types_casts_in_place(spark):
+    raw = cleaning.flatten_column_names(raw_frame(spark, [{"recommended": None, "author_playtime_forever": "19.5", "votes_funny": "7.9"}]))
+    r = cleaning.coerce_types(raw).first()
+    assert (r.recommended, r.author_playtime_forever, r.votes_funny, r.app_id) == (False, 19.5, 7, "10")
+
+
+def test_game_summary_order(spark):
+    summary = spark.createDataFrame(
+        [("a", 0.5, 0.1, 3), ("b", 0.9, 0.1, 1), ("c", 0.5, 0.1, 9)],
+        "app_id string, avg_sentiment double, positive_ratio double, review_count bigint",
+    )
+    meta = spark.createDataFrame([("a", 3), ("b", 1), ("c", 9)], "app_id string, total_reviews bigint")
+    assert [r.app_id for r in exports.game_summary(summary, meta).collect()] == ["b", "c", "a"]
