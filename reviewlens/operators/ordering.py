@@ -21,7 +21,11 @@ from reviewlens.plans.workspace import Workspace, workspace_for
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(setting))
+    except (TypeError, ValueError):
+        return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def with_global_position(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import display_name, parse_bool, parse_double, review_length
+from reviewlens.functions import display_name, parse_bool, parse_double, parse_long, review_length
 from reviewlens.schemas import CRITICAL_COLUMNS, NUMERIC_RAW_COLUMNS
 
 
@@ -42,8 +42,6 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: list | None = None) -> Dat
 
     The default order is the review id, then the update time, both read as integers.
     """
-    from reviewlens.functions import parse_long
-
     order = order_by or [parse_long("review_id"), parse_long("timestamp_updated")]
     top = df.orderBy(*order).limit(n)
     # The window runs over at most n rows, after the limit.

@@ -52,3 +52,11 @@ def test_json_lines_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("1", 0.5, None)], "app_id string, s double, n bigint")
     sink_json(df, str(tmp_path / "j"))
     assert scan_json(spark, str(tmp_path / "j"), df.schema).collect() == df.collect()
+
+
+def test_large_downloads_fall_back_to_ordered_part_files(spark, tmp_path):
+    path = str(tmp_path / "big")
+    df = spark.createDataFrame([(i,) for i in range(50)], "n int").repartition(4)
+    sink_csv(df, path, order_by=["n"], single_file=True, max_single_file_rows=10)
+    back = scan_csv(spark, path, schema="n int").collect()
+    assert sorted(r.n for r in back) == list(range(50))
