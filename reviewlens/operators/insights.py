@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions import parse_bool, parse_double, parse_epoch
+from reviewlens.functions import parse_bool, parse_double, parse_long
 
 GRAINS = ("year", "quarter", "month", "week", "day", "hour")
 
 
+def utc_period_start(epoch_seconds, grain: str):
+    """The first instant of the UTC calendar period containing ``epoch_seconds``.
+
+    Computed from whole days since the epoch, so the result never depends on the session's
+    time zone.
+    """
+    if grain == "hour":
+        return F.timestamp_seconds(F.floor(epoch_seconds / 3600) * 3600)
+    day = F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
+    start = day if grain == "day" else F.trunc(day, grain)
+    return F.timestamp_seconds(F.unix_date(start).cast("long") * 86400)
+
+
 def review_trends(clean: DataFrame, grain: str = "month") -> DataFrame:
-    """Reviews and recommendation share per game and period of creation (UTC).
+    """Reviews and recommendation share per game and UTC calendar period of creation.
 
     Late rows fall into the period they were created in.  The share counts readable votes
     only ('True'/'False' in any case) and is null when a period has none.
@@ -19,7 +32,7 @@ def review_trends(clean: DataFrame, grain: str = "month") -> DataFrame:
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
     vote = parse_bool("recommended")
-    period = F.date_trunc(grain, parse_epoch("timestamp_created"))
+    period = utc_period_start(parse_long("timestamp_created"), grain)
     return clean.groupBy("app_id", period.alias(grain)).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.try_divide(F.count_if(vote), F.count(vote)).alias("recommended_share"),

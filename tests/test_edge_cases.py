@@ -203,3 +203,17 @@ def test_game_summary_order(spark):
     )
     meta = spark.createDataFrame([("a", 3), ("b", 1), ("c", 9)], "app_id string, total_reviews bigint")
     assert [r.app_id for r in exports.game_summary(summary, meta).collect()] == ["b", "c", "a"]
+
+
+def test_trend_months_do_not_depend_on_the_session_zone(spark):
+    from reviewlens.operators.insights import review_trends
+
+    raw = raw_frame(spark, [{"timestamp_created": "1601510399"}, {"timestamp_created": "1601510400", "review_id": "2"}])
+    clean = cleaning.clean_reviews(raw)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sorted(r.month.timestamp() for r in review_trends(clean).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # 2020-09-30 23:59:59 UTC and 2020-10-01 00:00:00 UTC fall in different UTC months.
+    assert got == [1598918400.0, 1601510400.0]
