@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.ordering import exact_quantiles
-from reviewlens.plans.workspace import Workspace, workspace_for
+from reviewlens.workspace import Workspace, workspace_for
 
 VALID_ID_BOUND = 76560000000000000
 

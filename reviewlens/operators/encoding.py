@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import exact_true, parse_bool, split_unit
 from reviewlens.operators.ordering import dense_index, with_global_position
-from reviewlens.plans.workspace import Workspace
+from reviewlens.workspace import Workspace
 
 
 def author_mapping(df: DataFrame, workspace: Workspace | None = None) -> DataFrame:

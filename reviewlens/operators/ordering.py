@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.plans.workspace import Workspace, workspace_for
+from reviewlens.workspace import Workspace, workspace_for
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.ordering import with_global_position
-from reviewlens.plans.workspace import Workspace
+from reviewlens.workspace import Workspace
 
 SORTABLE = ("avg_sentiment", "positive_ratio", "review_count", "total_reviews")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import cleaning
 from reviewlens.plans import inputs
-from reviewlens.plans.workspace import Workspace
+from reviewlens.workspace import Workspace
 from reviewlens.plans import sqlparts as q
 
 

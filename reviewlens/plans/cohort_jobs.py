@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from reviewlens.operators import cohorts, encoding, recommend
 from reviewlens.plans import inputs
-from reviewlens.plans.workspace import Workspace
+from reviewlens.workspace import Workspace
 from reviewlens.plans import sqlparts as q
 
 log = logging.getLogger(__name__)

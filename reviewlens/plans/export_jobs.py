@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import exports
 from reviewlens.plans import inputs
-from reviewlens.plans.workspace import Workspace
+from reviewlens.workspace import Workspace
 from reviewlens.schemas import GAMES_COLUMNS
 from reviewlens.sources.csv import sink_csv
 from reviewlens.sources.json import scan_json, sink_json

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import encoding, recommend
 from reviewlens.plans import encoding_jobs, inputs
-from reviewlens.plans.workspace import Workspace
+from reviewlens.workspace import Workspace
 
 log = logging.getLogger(__name__)
 

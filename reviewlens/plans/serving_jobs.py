@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import serving
 from reviewlens.plans import export_jobs, inputs
-from reviewlens.plans.workspace import Workspace
+from reviewlens.workspace import Workspace
 from reviewlens.plans import sqlparts as q
 
 # The dashboard's headline filter: games with mean sentiment of at least 0.6 and 20 reviews.
