@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from reviewlens.schemas import GAMES_COLUMNS
 
 
+def reviewer_counts(clean: DataFrame) -> DataFrame:
+    """``app_id, author_steamid, reviews``: one row per game and author.
+
+    The same information as a per-game reviewer list, in rows whose number is bounded by the
+    distinct (game, author) pairs rather than by the size of the largest game.
+    """
+    return clean.groupBy("app_id", "author_steamid").agg(F.count(F.lit(1)).alias("reviews"))
+
+
 def game_metadata(clean: DataFrame, with_reviewers: bool = False) -> DataFrame:
     """Per game: ``total_reviews`` and, optionally, ``reviewers`` (one entry per review, sorted).
 
@@ -21,12 +30,14 @@ def game_metadata(clean: DataFrame, with_reviewers: bool = False) -> DataFrame:
     """
     if not with_reviewers:
         return clean.groupBy("app_id").agg(F.count(F.lit(1)).alias("total_reviews"))
-    pairs = clean.groupBy("app_id", "author_steamid").agg(F.count(F.lit(1)).alias("n"))
+    pairs = reviewer_counts(clean)
     per_game = pairs.groupBy("app_id").agg(
-        F.sum("n").alias("total_reviews"),
-        F.sort_array(F.collect_list(F.struct("author_steamid", "n"))).alias("_authors"),
+        F.sum("reviews").alias("total_reviews"),
+        F.sort_array(F.collect_list(F.struct("author_steamid", "reviews"))).alias("_authors"),
+    )
+    reviewers = F.flatten(
+        F.transform("_authors", lambda a: F.array_repeat(a["author_steamid"], a["reviews"].cast("int")))
     )
-    reviewers = F.flatten(F.transform("_authors", lambda a: F.array_repeat(a["author_steamid"], a["n"].cast("int"))))
     return per_game.select("app_id", "total_reviews", reviewers.alias("reviewers"))
 
 
