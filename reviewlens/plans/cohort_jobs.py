@@ -79,16 +79,22 @@ def power_user_recommender(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     """
     ws = Workspace.create(spark, "power_user_recommender")
     cohort = build_cohort(spark, data_dir, ws)
-    if cohort.isEmpty():
-        log.warning("power-user cohort is empty: no model trained, no recommendations written")
-        ws.write(spark.createDataFrame([("empty_cohort", 0.0)], "metric string, value double"), "report")
+
+    def nothing_to_train(reason: str) -> DataFrame:
+        log.warning("power-user recommender: %s; no model trained, no recommendations written", reason)
+        ws.write(spark.createDataFrame([(reason, 0.0)], "metric string, value double"), "report")
         return ws.write(spark.createDataFrame([], RECS_SCHEMA), "recommendations")
+
+    if cohort.isEmpty():
+        return nothing_to_train("empty_cohort")
     maps = ws.write(encoding.key_indexes(cohort, {"author": "author_steamid", "title": "app_name"}, "text", ws), "maps")
     authors = encoding.index_of(maps, "author", "author_steamid", "user")
     titles = encoding.index_of(maps, "title", "app_name", "item")
     rated = encoding.ratings_explicit(cohort.join(authors, "author_steamid").join(titles, "app_name"), "recommended")
     rated = ws.write(rated.select("user", "item", "rating"), "ratings")
     train, test = rated.randomSplit([0.8, 0.2], 42)
+    if train.isEmpty():
+        return nothing_to_train("empty_training_split")
     model = recommend.fit_als_explicit(train, rank=15, max_iter=10, reg=0.1)
     rmse = recommend.evaluate_rmse(recommend.predict_ratings(model, test))
     ws.write(rmse, "holdout_rmse")

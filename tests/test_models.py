@@ -70,3 +70,38 @@ def test_tuning_reports_each_grid_point(spark, planted):
     out = recommend.tune_als(planted, {"rank": [2], "max_iter": [2, 3], "reg": [0.1]}, folds=2)
     assert [(r["rank"], r["max_iter"], r["folds"]) for r in out] == [(2, 2, 2), (2, 3, 2)]
     assert all(np.isfinite(r["mean_rmse"]) and r["mean_rmse"] > 0 for r in out)
+
+
+def _check_lists(rows, k, non_negative=False):
+    for r in rows:
+        ratings = [x[1] for x in r[1]]
+        items = [x[0] for x in r[1]]
+        assert 1 <= len(ratings) <= k and len(set(items)) == len(items)
+        assert ratings == sorted(ratings, reverse=True)
+        if non_negative:
+            assert min(ratings) >= 0
+
+
+def test_power_user_recommender_lists(spark, data_root):
+    import os
+
+    from reviewlens.plans.cohort_jobs import power_user_recommender
+
+    rows = power_user_recommender(spark, os.path.join(data_root, "sf0.01")).collect()
+    _check_lists(rows, 5, non_negative=True)
+
+
+def test_implicit_stage_lists_cover_rated_items(spark, data_root):
+    import os
+
+    from reviewlens.plans.encoding_jobs import implicit_ratings
+    from reviewlens.plans.model_jobs import train_als_implicit_stage
+
+    d = os.path.join(data_root, "sf0.01")
+    rows = train_als_implicit_stage(spark, d).collect()
+    _check_lists(rows, 10)
+    rated = implicit_ratings(spark, d)
+    users = {r.user for r in rated.select("user").distinct().collect()}
+    items = {r.item for r in rated.select("item").distinct().collect()}
+    assert {r.user for r in rows} <= users and len(rows) > 0.5 * len(users)
+    assert all(x[0] in items for r in rows for x in r[1])
