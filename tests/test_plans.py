@@ -41,3 +41,30 @@ def test_index_numbering_is_partitioned(spark, data_root, capsys):
     plan = plan_of(author_mapping(clean), capsys)
     windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
     assert all("_size" in w for w in windows)
+
+
+def test_profile_reads_the_raw_table_once_with_one_shuffle(spark, data_root, capsys):
+    from reviewlens.operators.profiling import profile_groups
+
+    raw = inputs.raw_reviews(spark, os.path.join(data_root, "sf0.01"))
+    plan = plan_of(profile_groups(raw), capsys)
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    assert tree.count("Exchange") == 1 and "Expand" in tree
+
+
+def test_popularity_filter_is_an_aggregate_and_a_semi_join(spark, data_root, capsys):
+    from reviewlens.operators.cohorts import filter_popular_items
+
+    plan = plan_of(filter_popular_items(inputs.interaction_rows(spark, os.path.join(data_root, "sf0.01"))), capsys)
+    assert "LeftSemi" in plan and "Window" not in plan
+
+
+def test_quantile_running_counts_stay_inside_range_partitions(spark, data_root, capsys):
+    from reviewlens.operators.ordering import with_global_position
+    from pyspark.sql import functions as F
+
+    counts = spark.range(100).select((F.col("id") % 17).alias("v")).groupBy("v").count()
+    plan = plan_of(with_global_position(counts, [F.col("v")], "cum", weight="count"), capsys)
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    assert windows and all("windowspecdefinition(_part" in w or "_size" in w for w in windows)
