@@ -42,3 +42,19 @@ def test_exact_quantiles_match_the_definition(spark, values):
     s = sorted(values)
     n = len(s)
     assert (q.q0, q.q1) == (s[math.ceil(0.25 * n) - 1], s[math.ceil(0.75 * n) - 1])
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 50), min_size=1, max_size=60))
+def test_splits_are_disjoint_and_complete(spark, ids):
+    from reviewlens.operators.encoding import split_ratings
+
+    df = spark.createDataFrame([(str(i), float(n)) for n, i in enumerate(ids)], "review_id string, rating double")
+    for key in ("review_id", None):
+        train, test = split_ratings(df, (0.8, 0.2), 42, key=key)
+        tr = sorted(tuple(r) for r in train.collect())
+        te = sorted(tuple(r) for r in test.collect())
+        assert sorted(tr + te) == sorted(tuple(r) for r in df.collect())
+        assert not set(tr) & set(te)
+        if key:
+            assert not {r[0] for r in tr} & {r[0] for r in te}
