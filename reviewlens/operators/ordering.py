@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from reviewlens.workspace import Workspace, workspace_for
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition ``df`` on ``order``.
+
+    Without an explicit count, adaptive execution sizes the shuffle from the data; it only ever
+    merges adjacent range partitions, so partition order still follows the global order.
+    """
     if num_partitions:
-        return num_partitions
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
-    try:
-        return max(1, int(setting))
-    except (TypeError, ValueError):
-        return max(1, df.sparkSession.sparkContext.defaultParallelism)
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def with_global_position(
@@ -44,8 +45,7 @@ def with_global_position(
     weight column up to and including the row, i.e. a global cumulative count.
     """
     ws = workspace_for(df, "ordering", workspace)
-    n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order)
+    ranged = _range_partitioned(df, order, num_partitions)
     if weight is None:
         # Within each range partition, sort locally and take the documented layout of
         # monotonically_increasing_id: partition id in the upper 31 bits, row number within the
