@@ -3,7 +3,7 @@
 Scoring reads the whole raw review text and returns the positive-class probability.  Null or
 blank text, a missing positive label and a per-row model error give the neutral score 0.5.
 
-Two scorers share that contract:
+Two scorers follow these rules:
 
 * :class:`Lexicon` counts positive and negative words with native column expressions, so the
   whole scoring stage stays in generated JVM code;
