@@ -59,7 +59,7 @@ def remove_outliers(
         pct = F.percentile_approx(F.col(col), [0.25, 0.75], accuracy).alias("pct")
         quart = df.select(F.col(col)).agg(pct)
         fences = quart.select(_fences(F.col("pct")[0].cast("double"), F.col("pct")[1].cast("double"), k).alias("f"))
-    # One scalar subquery, referenced twice; Spark evaluates it once per query.
+    # The fences are a one-row aggregate used as a scalar subquery; nothing reaches Python.
     bounds = fences.scalar()
     return df.where(F.col(col).between(bounds.getField("lo"), bounds.getField("hi")))
 
