@@ -94,6 +94,24 @@ def profile_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures
 
 
+
+def main(argv: list[str] | None = None) -> None:
+    """Profile the raw review table of a data folder and print the results."""
+    import argparse
+
+    from reviewlens.session import build_session
+
+    parser = argparse.ArgumentParser(description="Profile the raw review table of a data folder.")
+    parser.add_argument("--data-dir", required=True, help="folder with the raw_reviews table")
+    parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session("reviewlens-profile", master=args.master)
+    profile_raw_reviews(spark, args.data_dir).show(100, truncate=False)
+    language_distribution(spark, args.data_dir).show(truncate=False)
+    most_reviewed_games(spark, args.data_dir).show(truncate=False)
+    data_quality_score(spark, args.data_dir).show(truncate=False)
+
+
 # Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
 
 DATASET_OVERVIEW_SQL = """
@@ -246,3 +264,7 @@ SELECT measure, item, CAST(value AS DOUBLE) AS value FROM (
   UNION ALL SELECT 'completeness', '', completeness FROM m
   UNION ALL SELECT 'overall_quality', '', (completeness + en_pct) / 2 FROM m)
 """
+
+
+if __name__ == "__main__":
+    main()
