@@ -34,3 +34,18 @@ def test_sentiment_stream_restart(spark, tmp_path):
     got = {r.app_id: (round(r.avg_sentiment, 6), r.review_count, round(r.positive_ratio, 6))
            for r in read_published_summary(spark, table).collect()}
     assert got == {"g": (0.55, 3, round(1 / 3, 6)), "h": (0.6, 1, 0.0)}
+
+
+def test_clean_stream_stopped_part_way(spark, tmp_path):
+    landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    rows = [{"review_id": str(i), "language": "english" if i % 3 else "german"} for i in range(30)]
+    for part in range(6):
+        raw_frame(spark, rows[part * 5 : part * 5 + 5]).coalesce(1).write.parquet(f"{landing}/{part}")
+    source = landing + "/*/*.parquet"
+    running = start_clean_stream(spark, source, sink, ckpt, max_files_per_trigger=1, available_now=False)
+    running.awaitTermination(3)
+    running.stop()
+    start_clean_stream(spark, source, sink, ckpt, max_files_per_trigger=2).awaitTermination()
+    got = sorted(r.review_id for r in read_clean_table(spark, sink).collect())
+    want = sorted(r.review_id for r in clean_reviews(raw_frame(spark, rows)).collect())
+    assert got == want and len(got) == 20
