@@ -49,3 +49,23 @@ def test_clean_stream_stopped_part_way(spark, tmp_path):
     got = sorted(r.review_id for r in read_clean_table(spark, sink).collect())
     want = sorted(r.review_id for r in clean_reviews(raw_frame(spark, rows)).collect())
     assert got == want and len(got) == 20
+
+
+def test_sentiment_stream_stopped_part_way(spark, tmp_path):
+    from reviewlens.operators.sentiment import summarize_scores
+
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "review_id string, app_id string, app_name string, sentiment_label string, sentiment_score double"
+    rows = [(str(i), f"g{i % 4}", "G", None, (i % 10) / 10 if i % 7 else None) for i in range(40)]
+    for part in range(5):
+        spark.createDataFrame(rows[part * 8 : part * 8 + 8], schema).coalesce(1).write.parquet(f"{landing}/{part}")
+    source = landing + "/*/*.parquet"
+    running = start_sentiment_stream(spark, source, table, ckpt, max_files_per_trigger=1, available_now=False)
+    running.awaitTermination(3)
+    running.stop()
+    start_sentiment_stream(spark, source, table, ckpt, max_files_per_trigger=2).awaitTermination()
+
+    def rounded(df):
+        return sorted((r.app_id, round(r.avg_sentiment, 9), r.review_count, round(r.positive_ratio, 9)) for r in df.collect())
+
+    assert rounded(read_published_summary(spark, table)) == rounded(summarize_scores(spark.createDataFrame(rows, schema)))
