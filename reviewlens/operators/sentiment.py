@@ -76,15 +76,17 @@ class Lexicon:
         return out
 
 
-# A small English lexicon of game-review words; our own illustrative default.
+# A small English lexicon of common game-review sentiment words; our own default.
 DEFAULT_LEXICON = Lexicon(
     positive=(
-        "addictive", "amazing", "awesome", "beautiful", "best", "enjoyed", "excellent", "fun",
-        "great", "love", "masterpiece", "polished", "recommend", "relaxing",
+        "addictive", "amazing", "awesome", "beautiful", "best", "brilliant", "charming", "enjoyed",
+        "excellent", "fun", "great", "love", "masterpiece", "polished", "recommend", "relaxing",
+        "satisfying", "smooth", "worth",
     ),
     negative=(
-        "awful", "bad", "boring", "broken", "buggy", "clunky", "crash", "disappointing",
-        "frustrating", "laggy", "refund", "repetitive", "terrible", "unplayable", "worst",
+        "abandoned", "awful", "bad", "boring", "broken", "buggy", "clunky", "crash", "disappointing",
+        "frustrating", "grindy", "hate", "laggy", "overpriced", "refund", "repetitive", "scam",
+        "terrible", "unplayable", "waste", "worst",
     ),
 )
 
@@ -228,6 +230,31 @@ def summarize_labels(labeled: DataFrame, positive_label: str = "POSITIVE") -> Da
     )
 
 
+def label_accuracy(
+    scored: DataFrame, vote_col: str = "vote", threshold: float = POSITIVE_THRESHOLD
+) -> DataFrame:
+    """How well scores predict a boolean vote: one row of ``reviews``, ``accuracy`` and
+    ``majority_accuracy`` (the share of the commoner vote, the accuracy of always guessing it).
+
+    A review is predicted positive when its score is strictly above ``threshold``; rows with a
+    null vote are left out.
+    """
+    voted = scored.where(F.col(vote_col).isNotNull())
+    predicted = F.coalesce(F.col("sentiment_score") > F.lit(threshold), F.lit(False))
+    agg = voted.agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(predicted == F.col(vote_col)).alias("_hits"),
+        F.count_if(F.col(vote_col)).alias("_yes"),
+    )
+    return agg.select(
+        "reviews",
+        F.try_divide(F.col("_hits").cast("double"), F.col("reviews")).alias("accuracy"),
+        F.try_divide(F.greatest(F.col("_yes"), F.col("reviews") - F.col("_yes")).cast("double"), F.col("reviews")).alias(
+            "majority_accuracy"
+        ),
+    )
+
+
 def sentiment_metrics(scored: DataFrame) -> DataFrame:
     """Run metrics: rows processed, mean score over reviews, distinct games (null counts)."""
     return scored.agg(
