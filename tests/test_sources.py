@@ -60,3 +60,17 @@ def test_large_downloads_fall_back_to_ordered_part_files(spark, tmp_path):
     sink_csv(df, path, order_by=["n"], single_file=True, max_single_file_rows=10)
     back = scan_csv(spark, path, schema="n int").collect()
     assert sorted(r.n for r in back) == list(range(50))
+
+
+def test_export_with_dotted_header_reads_into_the_raw_schema(spark, tmp_path):
+    from reviewlens.schemas import RAW_COLUMNS
+
+    header = ",".join(c.replace("author_", "author.") for c in RAW_COLUMNS)
+    # A made-up export record with a line break inside the review text.
+    values = ['"10"', '"Made-up Game"', '"1"', '"english"', '"fun,\nreally"'] + ['""'] * (len(RAW_COLUMNS) - 5)
+    path = tmp_path / "export.csv"
+    path.write_text(header + "\n" + ",".join(values) + "\n", encoding="utf-8")
+    df = scan_csv(spark, str(path))
+    rows = df.collect()
+    assert df.columns == RAW_COLUMNS and len(rows) == 1
+    assert rows[0].review == "fun,\nreally" and rows[0].author_steamid is None
