@@ -86,7 +86,13 @@ def enrich_top_rec(user_recs: DataFrame, items: DataFrame, summary: DataFrame, m
         decoded.join(summary.select("app_id", "avg_sentiment", "positive_ratio", "review_count"), "app_id", "left")
         .join(metadata.select("app_id", "total_reviews"), "app_id", "left")
         .select(
-            "author_index", "top_app_index", "app_id", "avg_sentiment", "positive_ratio", "review_count", "total_reviews"
+            "author_index",
+            "top_app_index",
+            "app_id",
+            "avg_sentiment",
+            "positive_ratio",
+            "review_count",
+            "total_reviews",
         )
     )
 
@@ -97,7 +103,9 @@ def flat_recommendations(user_recs: DataFrame, items: DataFrame, label_summary:
     Elements whose item is not in the mapping drop; a game without a label summary row (same
     id and title) keeps null sentiment columns.
     """
-    elements = user_recs.select(F.col("user").alias("author_index"), F.posexplode("recommendations").alias("pos", "rec"))
+    elements = user_recs.select(
+        F.col("user").alias("author_index"), F.posexplode("recommendations").alias("pos", "rec")
+    )
     flat = elements.select(
         "author_index",
         (F.col("pos") + 1).cast("int").alias("rank"),

@@ -246,12 +246,11 @@ def label_accuracy(
         F.count_if(predicted == F.col(vote_col)).alias("_hits"),
         F.count_if(F.col(vote_col)).alias("_yes"),
     )
+    majority = F.greatest(F.col("_yes"), F.col("reviews") - F.col("_yes"))
     return agg.select(
         "reviews",
         F.try_divide(F.col("_hits").cast("double"), F.col("reviews")).alias("accuracy"),
-        F.try_divide(F.greatest(F.col("_yes"), F.col("reviews") - F.col("_yes")).cast("double"), F.col("reviews")).alias(
-            "majority_accuracy"
-        ),
+        F.try_divide(majority.cast("double"), F.col("reviews")).alias("majority_accuracy"),
     )
 
 

@@ -14,7 +14,9 @@ from reviewlens.operators.cleaning import clean_reviews
 from reviewlens.schemas import RAW_SCHEMA
 
 
-def raw_review_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_review_stream(
+    spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Raw review files under ``source`` as a stream, read with the explicit string schema."""
     reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
     if max_files_per_trigger:
