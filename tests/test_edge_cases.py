@@ -230,3 +230,11 @@ def test_lookup_decodes_in_stored_order_by_map_or_join(spark, limit):
     got = serving.user_recommendations(users, users, recs, items, max_catalogue_map=limit).collect()
     got = {r.author_steamid: (r.recommended_games, r.recommendation_scores) for r in got}
     assert got == {"u1": (["70", None, "80"], [2.0, 1.5, 1.0]), "u2": ([], [])}
+
+
+def test_attach_indexes_drops_unmapped_keys(spark):
+    df = spark.createDataFrame([("a", "1"), ("b", "1"), ("a", "2"), (None, "1")], "author_steamid string, app_id string")
+    users = spark.createDataFrame([("a", 0), ("b", 1)], "author_steamid string, author_index int")
+    items = spark.createDataFrame([("1", 5)], "app_id string, app_index int")
+    got = sorted((r.author_index, r.app_index) for r in encoding.attach_indexes(df, users, items, ["author_steamid"], ["app_id"]).collect())
+    assert got == [(0, 5), (1, 5)]
