@@ -35,3 +35,14 @@ def test_same_result_for_any_partition_count(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == seven
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_read_profile_tables_equal_the_standalone_queries(spark, data_root, folder):
+    from reviewlens.operators import profiling
+    from reviewlens.plans import inputs
+
+    raw = inputs.raw_reviews(spark, os.path.join(data_root, folder))
+    groups = profiling.profile_groups(raw)
+    assert rows(profiling.profile_languages(groups)) == rows(profiling.language_distribution(raw))
+    assert rows(profiling.profile_top_games(groups)) == rows(profiling.most_reviewed_games(raw))
