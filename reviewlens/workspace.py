@@ -34,7 +34,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A folder of one job run; ``path(name)`` gives the location of one table."""
+    """A folder of one job run; ``path(name)`` gives the location of one table.
+
+    Run folders are named by UTC time, Spark application id and a random suffix, so stored
+    tables can be traced back to the application that wrote them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -43,7 +47,8 @@ class Workspace:
     @classmethod
     def create(cls, spark: SparkSession, job: str) -> "Workspace":
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        run = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        app = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in spark.sparkContext.applicationId)
+        run = f"{stamp}-{app}-{uuid.uuid4().hex[:8]}"
         return cls(spark, f"{shared_root(spark)}/reviewlens/{job}/{run}")
 
     def path(self, name: str) -> str:
