@@ -105,3 +105,37 @@ def test_implicit_stage_lists_cover_rated_items(spark, data_root):
     items = {r.item for r in rated.select("item").distinct().collect()}
     assert {r.user for r in rows} <= users and len(rows) > 0.5 * len(users)
     assert all(x[0] in items for r in rows for x in r[1])
+
+
+def test_explicit_holdout_against_brute_force(spark, data_root):
+    import math
+    import os
+
+    from reviewlens.operators.encoding import keyed_split
+    from reviewlens.plans.encoding_jobs import explicit_ratings
+    from reviewlens.plans.model_jobs import explicit_holdout_rmse
+
+    d = os.path.join(data_root, "sf0.01")
+    got = explicit_holdout_rmse(spark, d).first()
+    rows = [(r.user, r.item, r.rating, r.split) for r in keyed_split(explicit_ratings(spark, d)).collect()]
+    train = [r for r in rows if r[3] == "train"]
+    users, items = {r[0] for r in train}, {r[1] for r in train}
+    scored = [r for r in rows if r[3] == "test" and r[0] in users and r[1] in items]
+    mean = sum(r[2] for r in train) / len(train)
+    baseline = math.sqrt(sum((r[2] - mean) ** 2 for r in scored) / len(scored))
+    assert got.test_pairs_scored == len(scored)
+    assert got.baseline_rmse == pytest.approx(baseline, rel=1e-9)
+    assert math.isfinite(got.rmse) and got.rmse >= 0
+
+
+def test_tuning_query_reports_every_grid_point(spark, data_root):
+    import math
+    import os
+
+    from reviewlens.plans.model_jobs import als_tuning_cv
+
+    rows = als_tuning_cv(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert sorted((r.rank, r.max_iter, r.reg_param) for r in rows) == sorted(
+        (rank, it, reg) for rank in (10, 15) for it in (5, 10) for reg in (0.01, 0.1)
+    )
+    assert all(r.folds == 3 and math.isfinite(r.mean_rmse) and r.mean_rmse > 0 for r in rows)
