@@ -8,8 +8,8 @@ shingle sets, so every link is exact.
 
 A bucket of a band may hold a large share of all documents.  Its members are first compared with
 one member only, in several rounds with different ones, which joins a large group of copies at a
-cost linear in its size.  After that only members of different groups are paired, so no link
-between groups is lost and no group is written out as all of its pairs.
+cost linear in its size.  After that only members of different groups are compared, block by block
+and without writing out pairs, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from reviewlens.workspace import Workspace, workspace_for
 #: Bits of the filter that tells which texts are needed for exact decisions (4 MB when full).
 FILTER_BITS = 1 << 25
 HUB_ROUNDS = 2
+#: Members of a bucket that meet those of another block, or each other, in one step.
+BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -142,43 +145,110 @@ def _needed_sets(how: NearDedup, wanted):
     return run
 
 
+def _close(how: NearDedup, a: bytes, b: bytes) -> bool:
+    """Whether two full sets reach the threshold."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= how.percent * (len(x) + len(y) - both)
+
+
 def _similar(how: NearDedup):
     """Pairs whose full sets reach the threshold."""
 
-    def close(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= how.percent * (len(x) + len(y) - both)
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = zip(batch.column("set_a"), batch.column("set_b"))
-            yield batch.select(["a", "b"]).filter(pa.array([close(x.as_py(), y.as_py()) for x, y in sets], pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array([_close(how, x.as_py(), y.as_py()) for x, y in sets], pa.bool_()))
 
     return run
 
 
-def _links(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, how: NearDedup, best: bool, ws: Workspace, name: str) -> DataFrame:
-    """Those of the candidate ``pairs (a, b)`` that are similar; with ``best``, at most one for each b."""
-    signed = sketches.select("doc_id", "signature")
-    both = pairs.join(signed.toDF("b", "sig_b"), "b").join(signed.toDF("a", "sig_a"), "a").select("a", "b", "sig_a", "sig_b")
-    likely = both.mapInArrow(_likely(how), "a long, b long, matches long")
-    if best:
-        likely = likely.groupBy("b").agg(F.max(F.struct("matches", "a")).alias("top")).select("top.a", "b")
-    likely = ws.write(likely.select("a", "b"), f"{name}-likely")
+def _between_groups(how: NearDedup):
+    """Links that join different groups, from buckets in blocks, sorted by ``key, low, high``.
+
+    A pair is looked at in the first band that it shares.  Its signatures are compared batch by
+    batch, then its full sets, unless its groups are joined already.
+    """
+    needed = how.least_matches()
+
+    def links(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+        key, low, high, block, ids, sizes, groups, keys, signatures, sets = zip(*rows)
+        block, n, group = np.array(block), np.array(sizes), np.array(groups)
+        bands = np.array(keys)
+        signed = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(ids), how.bands, how.rows)
+        open_pairs = (group[:, None] != group) & (100 * np.minimum(n[:, None], n) >= how.percent * np.maximum(n[:, None], n))
+        if low[0] != high[0]:
+            open_pairs &= block[:, None] != block
+        for k in range(int(np.flatnonzero(bands[0] == key[0])[0])):
+            open_pairs &= bands[:, None, k] != bands[:, k]
+        i, j = np.nonzero(np.triu(open_pairs, 1))
+        matches = np.zeros(len(i), np.int64)
+        for k, least in enumerate(needed):
+            matches += (signed[i, k] == signed[j, k]).sum(axis=1)
+            alive = matches >= least
+            i, j, matches = i[alive], j[alive], matches[alive]
+        joined = {g: g for g in groups}
+
+        def root(g: int) -> int:
+            while joined[g] != g:
+                g = joined[g]
+            return g
+
+        for x in np.argsort(-matches, kind="stable").tolist():
+            p, q = int(i[x]), int(j[x])
+            one, other = root(groups[p]), root(groups[q])
+            if one != other and _close(how, sets[p], sets[q]):
+                joined[one] = other
+                yield ids[p], ids[q]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, unit in groupby(rows, key=lambda row: row[:3]):
+            found = list(links(list(unit)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    return run
+
+
+def _sets_of(texts: DataFrame, ids: DataFrame, how: NearDedup, ws: Workspace, name: str) -> DataFrame:
+    """``doc_id, members``: the full shingle sets of the documents in ``ids``, and of a few others."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot.alias("slot"))
+    slots = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("w"))
     # At most FILTER_BITS / 64 rows, however many documents there are.
-    words = ids.groupBy(F.shiftright("slot", 6).alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    words = slots.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
     bits[words.column("w").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     wanted = texts.sparkSession.sparkContext.broadcast(bits)
-    sets = texts.withColumn("slot", slot).mapInArrow(_needed_sets(how, wanted), "doc_id long, members binary")
-    sets = ws.write(sets, f"{name}-sets")
+    return ws.write(texts.withColumn("slot", slot).mapInArrow(_needed_sets(how, wanted), "doc_id long, members binary"), f"{name}-sets")
+
+
+def _hub_links(texts: DataFrame, heads: DataFrame, pairs: DataFrame, how: NearDedup, ws: Workspace, name: str) -> DataFrame:
+    """Of the candidate ``pairs (a, b)``, the most promising one for each b, where it is similar."""
+    signed = heads.select("doc_id", "signature")
+    both = pairs.join(signed.toDF("b", "sig_b"), "b").join(signed.toDF("a", "sig_a"), "a").select("a", "b", "sig_a", "sig_b")
+    likely = both.mapInArrow(_likely(how), "a long, b long, matches long")
+    likely = ws.write(likely.groupBy("b").agg(F.max(F.struct("matches", "a")).alias("top")).select("top.a", "b"), f"{name}-likely")
+    sets = _sets_of(texts, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), how, ws, name)
     both = likely.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a").select("a", "b", "set_a", "set_b")
     return ws.write(both.mapInArrow(_similar(how), "a long, b long"), f"{name}-links")
 
 
+def _group_links(texts: DataFrame, heads: DataFrame, members: DataFrame, how: NearDedup, ws: Workspace) -> DataFrame:
+    """Links between groups that share a bucket; ``members`` has ``key, doc_id, n, group``."""
+    shared = members.groupBy("key").agg(F.min("group").alias("g0"), F.max("group").alias("g1"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rest = ws.write(members.join(shared.where("g0 != g1").select("key", "blocks"), "key"), "unsettled")
+    sets = _sets_of(texts, rest.select("doc_id"), how, ws, "unsettled")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    facing = rest.withColumn("block", block).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    units = facing.join(heads.select("doc_id", "keys", "signature"), "doc_id").join(sets, "doc_id").select(
+        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "doc_id", "n", "group", "keys", "signature", "members",
+    )
+    placed = units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return ws.write(placed.mapInArrow(_between_groups(how), "a long, b long"), "group-links")
+
+
 def near_duplicates(docs: DataFrame, how: NearDedup = NearDedup(), workspace: Workspace | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs (doc_id, text, ...)``.
 
@@ -201,24 +271,19 @@ def near_duplicates(docs: DataFrame, how: NearDedup = NearDedup(), workspace: Wo
     members = ws.write(members.join(shared.select("key"), "key"), "buckets")
 
     found: DataFrame | None = None
-    groups: DataFrame | None = None
+    grouped = members.withColumn("group", F.col("doc_id"))
     near = f"least(n, o) * 100 >= greatest(n, o) * {how.percent}"
     for step in range(HUB_ROUNDS + 1):
-        open_members = members.withColumn("group", F.col("doc_id"))
-        if groups is not None:
-            open_members = members.join(groups.toDF("doc_id", "found"), "doc_id", "left").select("key", "doc_id", "n", F.coalesce("found", "doc_id").alias("group"))
         if step < HUB_ROUNDS:
             order = F.struct(F.xxhash64("doc_id", F.lit(step)).alias("h"), F.col("doc_id").alias("a"), F.col("n").alias("o"), F.col("group").alias("other"))
-            hubs = open_members.groupBy("key").agg(F.min(order).alias("hub"), F.min("group").alias("g0"), F.max("group").alias("g1")).where("g0 != g1")
-            pairs = open_members.join(hubs.select("key", "hub.*"), "key")
+            hubs = grouped.groupBy("key").agg(F.min(order).alias("hub"), F.min("group").alias("g0"), F.max("group").alias("g1")).where("g0 != g1")
+            pairs = grouped.join(hubs.select("key", "hub.*"), "key").where(f"group != other and {near}")
+            new = _hub_links(texts, heads, pairs.select("a", F.col("doc_id").alias("b")).distinct(), how, ws, f"round-{step}")
         else:
-            unsettled = open_members.groupBy("key").agg(F.min("group").alias("g0"), F.max("group").alias("g1")).where("g0 != g1")
-            rest = ws.write(open_members.join(unsettled.select("key"), "key"), "unsettled")
-            pairs = rest.join(rest.toDF("key", "a", "o", "other"), "key").where("other < group")
-        pairs = pairs.where(f"group != other and {near}").select("a", F.col("doc_id").alias("b")).distinct()
-        new = _links(texts, heads, pairs, how, step < HUB_ROUNDS, ws, f"round-{step}")
+            new = _group_links(texts, heads, grouped, how, ws)
         found = new if found is None else found.union(new)
         groups = connected_components(found, ws, f"round-{step}")
+        grouped = members.join(groups.toDF("doc_id", "found"), "doc_id", "left").select("key", "doc_id", "n", F.coalesce("found", "doc_id").alias("group"))
 
     of_class = classes.join(groups.toDF("doc_id", "found"), "doc_id", "left").select("digest", F.coalesce("found", "doc_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
