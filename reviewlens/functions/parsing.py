@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # Scale used when an integer column holds a decimal text: 20 integer digits cover the
 # 64-bit range, the remaining 18 keep the fraction so truncation never rounds up.
 _WIDE_DECIMAL = "decimal(38,18)"
+# The first second of year 1 and the last of year 9999, the range of Spark's timestamps.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _col(c: str | Column) -> Column:
@@ -27,9 +29,14 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Text as a finite double; non-numbers, NaN and infinities are null."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """Text as a finite double; non-numbers, NaN and infinities are null.
+
+    A cast also takes the suffixes and hexadecimal forms of program code ("5d", "0x1p3"), so texts
+    with any letter but an exponent's are ruled out first.
+    """
+    text = _col(c)
+    d = text.try_cast("double")
+    return F.when(~text.rlike("[A-DF-Za-df-z]") & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 # Texts that are plain integers: optional sign and surrounding white space.
@@ -68,5 +75,6 @@ def exact_true(c: str | Column) -> Column:
 
 
 def parse_epoch(c: str | Column) -> Column:
-    """Epoch seconds as a UTC instant (``timestamp``)."""
-    return F.timestamp_seconds(parse_long(c))
+    """Epoch seconds as a UTC instant (``timestamp``); outside the years 1 to 9999 null."""
+    seconds = parse_long(c)
+    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))

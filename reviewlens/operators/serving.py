@@ -15,39 +15,20 @@ from reviewlens.workspace import Workspace
 SORTABLE = ("avg_sentiment", "positive_ratio", "review_count", "total_reviews")
 
 
-# Largest catalogue decoded through an in-memory map that every task receives; above it the
-# lists are exploded and joined with the catalogue instead.
-MAX_CATALOGUE_MAP = 100_000
-
-
 def user_recommendations(
     requests: DataFrame,
     users: DataFrame,
     user_recs: DataFrame,
     items: DataFrame,
-    max_catalogue_map: int = MAX_CATALOGUE_MAP,
 ) -> DataFrame:
     """Stored lists of the requested authors, decoded to game ids in stored order.
 
     Authors unknown to the model or without a list give no row.  Unknown item indexes decode
-    to null; empty lists stay empty.  When the catalogue has at most ``max_catalogue_map``
-    entries (counted first), each list is decoded in place through a catalogue map, with no
-    explode and no shuffle of list elements; a larger catalogue is joined with the exploded
-    elements, which are then regrouped by author.
+    to null; empty lists stay empty.  List elements are joined with the catalogue and regrouped by
+    author; a list holds a few items, so no group is large.
     """
     wanted = requests.select("author_steamid").distinct().join(users, "author_steamid", "inner")
     lists = wanted.join(user_recs.withColumnRenamed("user", "author_index"), "author_index", "inner")
-    if items.count() <= max_catalogue_map:
-        catalogue = items.agg(F.map_from_entries(F.collect_list(F.struct("app_index", "app_id")))).scalar()
-        with_map = lists.withColumn("_catalogue", catalogue)
-        return with_map.select(
-            "author_steamid",
-            "author_index",
-            F.transform("recommendations", lambda r: F.try_element_at(F.col("_catalogue"), r["item"])).alias(
-                "recommended_games"
-            ),
-            F.col("recommendations.rating").alias("recommendation_scores"),
-        )
     elements = lists.select(
         "author_steamid", "author_index", F.posexplode_outer("recommendations").alias("pos", "rec")
     )

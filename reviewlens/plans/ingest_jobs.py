@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.cleaning import flatten_column_names
 from reviewlens.operators.upsert import CurrentTable
-from reviewlens.schemas import RAW_SCHEMA
 from reviewlens.sources.csv import count_text_lines, scan_csv
 
 
@@ -17,14 +16,14 @@ def ingest_csv_export(spark: SparkSession, csv_path: str, out_path: str) -> Data
     A multi-line CSV file is read by one task per file, so the export is converted once and
     every later job reads the splittable Parquet copy.
     """
-    raw = scan_csv(spark, csv_path, RAW_SCHEMA, multiline=True)
+    raw = scan_csv(spark, csv_path)
     raw.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
 def raw_line_report(spark: SparkSession, csv_path: str) -> DataFrame:
     """Physical lines of a CSV export against its records; the difference is line breaks in texts."""
-    records = scan_csv(spark, csv_path, RAW_SCHEMA, multiline=True).agg(F.count(F.lit(1))).scalar()
+    records = scan_csv(spark, csv_path).agg(F.count(F.lit(1))).scalar()
     lines = count_text_lines(spark, csv_path)
     return lines.select(
         "physical_lines",

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators.cleaning import clean_reviews, interactions
+from reviewlens.operators.cleaning import clean_reviews, flatten_column_names, interactions
 from reviewlens.operators.exports import game_metadata, games_table
 from reviewlens.operators.sentiment import summarize_labels, summarize_scores
-from reviewlens.schemas import RAW_SCHEMA
 from reviewlens.sources.tables import read_table
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review export, read with the explicit 22-column string schema."""
-    return read_table(spark, data_dir, "raw_reviews", RAW_SCHEMA)
+    """The review export with its columns as stored; dots in their names become underscores."""
+    return flatten_column_names(read_table(spark, data_dir, "raw_reviews"))
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

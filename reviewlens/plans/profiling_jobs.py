@@ -8,11 +8,12 @@ from reviewlens.operators import profiling
 from reviewlens.plans import inputs
 from reviewlens.workspace import Workspace
 from reviewlens.plans import sqlparts as q
+from reviewlens.sources.tables import read_table
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and each column's name and type."""
-    return profiling.dataset_overview(inputs.raw_reviews(spark, data_dir))
+    return profiling.dataset_overview(read_table(spark, data_dir, "raw_reviews"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

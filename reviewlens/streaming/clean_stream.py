@@ -10,20 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.operators.cleaning import clean_reviews
-from reviewlens.schemas import RAW_SCHEMA
+from reviewlens.operators.cleaning import clean_reviews, flatten_column_names
 
 
 def raw_review_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw review files under ``source`` as a stream, read with the explicit string schema."""
-    reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
+    """Raw review files under ``source`` as a stream.
+
+    Columns are those of the files already there, so at least one must have arrived; dots in
+    their names become underscores.
+    """
+    stored = spark.read.format(fmt).option("header", True).option("multiLine", True).option("escape", '"').load(source)
+    reader = spark.readStream.schema(stored.schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
-    return reader.load(source)
+    return flatten_column_names(reader.load(source))
 
 
 def start_clean_stream(

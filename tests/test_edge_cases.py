@@ -219,15 +219,14 @@ def test_trend_months_do_not_depend_on_the_session_zone(spark):
     assert got == [1598918400.0, 1601510400.0]
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_lookup_decodes_in_stored_order_by_map_or_join(spark, limit):
+def test_lookup_decodes_in_stored_order(spark):
     users = spark.createDataFrame([("u1", 1), ("u2", 2), ("u3", 3)], "author_steamid string, author_index bigint")
     recs = spark.createDataFrame(
         [(1, [(7, 2.0), (99, 1.5), (8, 1.0)]), (2, [])],
         "user bigint, recommendations array<struct<item:bigint,rating:float>>",
     )
     items = spark.createDataFrame([(7, "70"), (8, "80")], "app_index bigint, app_id string")
-    got = serving.user_recommendations(users, users, recs, items, max_catalogue_map=limit).collect()
+    got = serving.user_recommendations(users, users, recs, items).collect()
     got = {r.author_steamid: (r.recommended_games, r.recommendation_scores) for r in got}
     assert got == {"u1": (["70", None, "80"], [2.0, 1.5, 1.0]), "u2": ([], [])}
 

@@ -54,12 +54,23 @@ def test_json_lines_round_trip(spark, tmp_path):
     assert scan_json(spark, str(tmp_path / "j"), df.schema).collect() == df.collect()
 
 
-def test_large_downloads_fall_back_to_ordered_part_files(spark, tmp_path):
-    path = str(tmp_path / "big")
+def test_single_file_download_is_one_sorted_file(spark, tmp_path):
+    path = tmp_path / "big"
     df = spark.createDataFrame([(i,) for i in range(50)], "n int").repartition(4)
-    sink_csv(df, path, order_by=["n"], single_file=True, max_single_file_rows=10)
-    back = scan_csv(spark, path, schema="n int").collect()
-    assert sorted(r.n for r in back) == list(range(50))
+    sink_csv(df, str(path), order_by=["n"], single_file=True)
+    (part,) = path.glob("part-*.csv")
+    assert part.read_text().split() == ["n", *map(str, range(50))]
+
+
+def test_reordered_header_names_the_columns(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("review_id,author.steamid,app_id\n1,2,3\n")
+    assert scan_csv(spark, str(tmp_path / "export.csv")).first().asDict() == {"review_id": "1", "author_steamid": "2", "app_id": "3"}
+
+
+def test_record_with_surplus_fields_fails(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("review_id,app_id\n1,2,3\n")
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        scan_csv(spark, str(tmp_path / "export.csv")).collect()
 
 
 def test_export_with_dotted_header_reads_into_the_raw_schema(spark, tmp_path):
