@@ -33,7 +33,7 @@ from reviewlens.workspace import Workspace, workspace_for
 FILTER_BITS = 1 << 25
 HUB_ROUNDS = 2
 #: Members of a bucket that meet those of another block, or each other, in one step.
-BLOCK = 512
+BLOCK = 2048
 
 
 @dataclass(frozen=True)
@@ -176,12 +176,18 @@ def _between_groups(how: NearDedup):
         block, n, group = np.array(block), np.array(sizes), np.array(groups)
         bands = np.array(keys)
         signed = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(ids), how.bands, how.rows)
-        open_pairs = (group[:, None] != group) & (100 * np.minimum(n[:, None], n) >= how.percent * np.maximum(n[:, None], n))
-        if low[0] != high[0]:
-            open_pairs &= block[:, None] != block
-        for k in range(int(np.flatnonzero(bands[0] == key[0])[0])):
-            open_pairs &= bands[:, None, k] != bands[:, k]
-        i, j = np.nonzero(np.triu(open_pairs, 1))
+        band = int(np.flatnonzero(bands[0] == key[0])[0])
+        found = []
+        for top in range(0, len(ids), 256):
+            some = slice(top, top + 256)
+            open_pairs = np.triu(group[some, None] != group, top + 1)
+            open_pairs &= 100 * np.minimum(n[some, None], n) >= how.percent * np.maximum(n[some, None], n)
+            if low[0] != high[0]:
+                open_pairs &= block[some, None] != block
+            for k in range(band):
+                open_pairs &= bands[some, None, k] != bands[:, k]
+            found.append(np.argwhere(open_pairs) + [top, 0])
+        i, j = np.concatenate(found).T
         matches = np.zeros(len(i), np.int64)
         for k, least in enumerate(needed):
             matches += (signed[i, k] == signed[j, k]).sum(axis=1)
