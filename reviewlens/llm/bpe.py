@@ -27,9 +27,9 @@ from reviewlens.llm.words import text_slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BITS = [1 << i for i in range(1024)]  # enough for 262,144 ranks
 #: Encodings that a worker remembers; the words of a language repeat.
-REMEMBERED, SHORT = 1_600_000, 64
+REMEMBERED, SHORT = 500_000, 64
 #: Bytes of text whose new words are merged together.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 22
 
 
 class ByteBpe:
