@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.workspace import Workspace, workspace_for
+
 BREAKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 PLAIN = r"^[\p{L}\p{M}\p{N}'’-]+[.,;:!?]?$"
@@ -153,7 +155,10 @@ def judged(measures: DataFrame, model: tuple[float, dict[str, tuple[float, float
     )
 
 
-def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns, repeated rows included."""
-    found = measured(docs)
+def good_documents(docs: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns, repeated rows included.
+
+    The measures are stored beside the rows, as the estimate and the verdict both read them.
+    """
+    found = workspace_for(docs, "quality-rules", workspace).write(measured(docs), "measures")
     return judged(found, fit_votes(found)).where("kept").select("row.*")
