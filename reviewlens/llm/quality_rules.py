@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from reviewlens.workspace import Workspace, workspace_for
 
 BREAKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
-PLAIN = r"^[\p{L}\p{M}\p{N}'’-]+[.,;:!?]?$"
+SYMBOLS, CRIES = r"[#*$%&|<>]", "[!?]"
+PLAIN = r"^[\p{L}\p{M}\p{N}'’-]++[.,;:!?]?$"
+#: Two characters or more, of which one is a capital and none a small letter.
+CAPITALS = r"^(?=\P{Lu}*+\p{Lu})\P{Ll}{2,}+$"
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -37,6 +39,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def window_hashes(words: Column, window: int) -> Column:
+    """A hash of each ``window`` consecutive words, of which there must be that many or more.
+
+    Hashes of shorter windows are joined in pairs until they span the whole window.
+    """
+
+    def joined(hashes: Column, step: int) -> Column:
+        return let(hashes, lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h)), lambda x, y: F.xxhash64(x, y)))
+
+    hashes, width = F.transform(words, lambda x: F.xxhash64(x)) if window == 1 else words, 1
+    while width < window:
+        step = min(width, window - width)
+        hashes, width = joined(hashes, step), width + step
+    return F.slice(hashes, 1, F.size(words) - (window - 1))
+
+
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """How many of ``words`` lie in windows that occur twice or more, the first occurrence included."""
 
@@ -55,8 +73,7 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
         )
 
     def of(all_words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(all_words) - (window - 1))
-        hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(all_words, i, window)))
+        hashes = window_hashes(all_words, window)
         some = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
         return F.when(F.size(all_words) > window, some).otherwise(F.lit(0))
 
@@ -69,20 +86,20 @@ def _measures(text: Column) -> Column:
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BREAKS)) != "")
 
-    def without(chars: str) -> Column:
-        return F.length(text) - F.length(F.translate(text, chars, ""))
+    def number_of(chars: str) -> Column:
+        return F.regexp_count(text, F.lit(chars)).cast("long")
 
     def of_words(w: Column) -> Column:
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.aggregate(w, F.lit(0).cast("long"), lambda n, x: n + F.length(x)).alias("word_chars"),
-            without(SYMBOLS).cast("long").alias("n_symbols"),
+            number_of(SYMBOLS).alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
             F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
-            F.size(F.filter(w, lambda x: (F.length(x) > 1) & (x == F.upper(x)) & (x != F.lower(x)))).cast("long").alias("n_capital_words"),
+            F.size(F.filter(w, lambda x: x.rlike(CAPITALS))).cast("long").alias("n_capital_words"),
             F.size(F.filter(w, lambda x: x.rlike(PLAIN))).cast("long").alias("n_plain_words"),
-            without("!?").cast("long").alias("n_cries"),
+            number_of(CRIES).alias("n_cries"),
             F.size(lines).cast("long").alias("n_lines"),
         )
 
