@@ -194,9 +194,9 @@ class ByteBpe:
 
         No piece goes on over a space or line break between two other characters that aren't white
         space.  Where all white space is such, each word is looked up with what stands before it,
-        and the new words of all texts are merged together.
+        and the new words of all texts are merged together.  Other texts are split as a whole.
         """
-        even = [bool(t) and t.count(" ") + t.count("\n") == len(t.split()) - 1 for t in texts]
+        even = [bool(t) and " ".join(t.split()) == t.replace("\n", " ") for t in texts]
         split = [(" " + t).replace("\n", " \n").split(" ")[1:] if e else () for t, e in zip(texts, even)]
         words = self.words
         if len(words) + len(self.known) > REMEMBERED:

@@ -107,6 +107,7 @@ def test_tokens_match_the_reference_encoder_and_decode(spark, docs):
     reference = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     coder, draw = bpe.ByteBpe(ranks), random.Random(1)
     texts = ["", " ", "a" * 500, "#" * 3000, "ab" * 400 + "\u00e9\U0001f642", *("".join(draw.choices("aabthe \u00e9\n .'s1#\0", k=60)) for _ in range(500))]
+    texts += ["a\tb  c", "a\tb ", "a\u00a0b\n\nc", *("".join(draw.choices("aabthe'1#  \n\t\r\u00a0\u3000\x1c", k=draw.randint(1, 20))) for _ in range(2000))]
     assert [x.tolist() for x in coder.encode_all(texts)] == [reference.encode_ordinary(t) for t in texts]
     encoded = bpe.encode_documents(docs, ranks)
     ids = {r.doc_id: r.ids for r in encoded.collect()}
