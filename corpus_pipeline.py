@@ -28,9 +28,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; documents without an id all stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest doc_id.
+
+    Groups are made of numbered rows, so rows that share a doc_id or have none are members too.  The
+    numbers are stored, as they could change when the rows are read again.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row"))
+    rows = Workspace.create(spark, "one-of-each").write(numbered, "rows")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    kept = groups.join(rows.select("number", "row.doc_id"), "number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
