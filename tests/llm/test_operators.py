@@ -201,6 +201,16 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert np.mean([a > b for a in good for b in bad]) > 0.9
 
 
+def test_rare_characters_of_a_large_alphabet_tell_languages_apart(spark):
+    # Made-up texts: both languages share 600,000 groups of characters and differ in a few others.
+    draw = np.random.default_rng(5)
+    shared = ["".join(map(chr, draw.integers(0x4E00, 0x7000, 1000))) for _ in range(600)]
+    own = {lang: ["\u7800" * 3 + "".join(map(chr, draw.integers(0x7000, 0x7800, 200))) for _ in range(5)] for lang in "ab"}
+    rows = [(i, t, lang) for lang in "ab" for i, t in enumerate(own[lang] + shared, 1000 * (lang == "b"))]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    assert {r.doc_id: r.lang_pred for r in found.where("doc_id % 1000 < 5").collect()} == {i + 1000 * (lang == "b"): lang for lang in "ab" for i in range(5)}
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     ranks = {bytes([i]): i for i in range(256)}
     labels = spark.createDataFrame([], "doc_id long, quality int")
