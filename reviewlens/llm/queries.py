@@ -15,6 +15,7 @@ from reviewlens.llm.bpe import read_ranks, round_trips
 from reviewlens.llm.language_id import identify_languages
 from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_dedup import NearDedup, near_duplicates
+from reviewlens.llm.phrases import collocations
 from reviewlens.llm.quality_classifier import score_quality
 from reviewlens.llm.quality_rules import fit_votes, judged, measured
 from reviewlens.llm.substring_dedup import SubstringDedup, without_repeats
@@ -95,3 +96,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two of three folds."""
     found = identify_languages(read_table(spark, data_dir, "documents"), fold(3) != 1)
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases of two to four words."""
+    return collocations(read_table(spark, data_dir, "documents"))
