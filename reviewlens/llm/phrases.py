@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.words import Words, mix, text_slices, utf8, window_hashes, word_hashes
 from reviewlens.workspace import Workspace, workspace_for
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 #: Counters of a partition's summary, and the most bits of the filter for the second pass.  A corpus
 #: with more frequent phrases than the filter can tell apart sends more rare ones along, to be dropped
 #: after they are counted.
