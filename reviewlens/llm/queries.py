@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.bpe import read_ranks, round_trips
+from reviewlens.llm.bpe import SPLIT, read_ranks, round_trips
 from reviewlens.llm.language_id import identify_languages
+from reviewlens.llm.language_scoring import score_texts
 from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_dedup import NearDedup, near_duplicates
 from reviewlens.llm.phrases import collocations
@@ -101,3 +102,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's best phrases of two to four words."""
     return collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How probable every document is, learned from nine of ten folds."""
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
+    found = score_texts(read_table(spark, data_dir, "documents"), fold(10) != 0, ranks, SPLIT)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
