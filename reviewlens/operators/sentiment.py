@@ -32,7 +32,7 @@ _PY_BLANK = re.compile(r"^[\s\x1c-\x1f]*$")
 _PY_WORD = re.compile(r"[a-z0-9_]+")
 
 
-def _is_blank_expr(text: Column) -> Column:
+def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(_BLANK)
 
 
@@ -99,7 +99,7 @@ def score_sentiment(
     out: str = "sentiment_score",
 ) -> DataFrame:
     """Add ``out``, the lexicon score of the whole text in ``col``."""
-    score = F.when(_is_blank_expr(F.col(col)), F.lit(neutral)).otherwise(scorer.column(F.col(col)))
+    score = F.when(is_blank(F.col(col)), F.lit(neutral)).otherwise(scorer.column(F.col(col)))
     return df.withColumn(out, score)
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_reviews", "review_sentiment", "model_games", "model_users", "stored_recs")
+TABLES = ("raw_reviews", "review_sentiment", "scored_versions", "model_games", "model_users", "stored_recs")
 
 
 def norm(v):
