@@ -138,5 +138,5 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.  Rows that share a doc_id, or have none, share one number of copies."""
     copies = mix_sources(docs, **how).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0").toDF("_id", "_copies")
-    repeated = docs.join(copies, docs.doc_id.eqNullSafe(copies["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

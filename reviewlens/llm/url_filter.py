@@ -45,11 +45,10 @@ def _bloom(keys: DataFrame) -> tuple[Column, int]:
     """The filter as one array value of bounded size, and its number of blocks."""
     blocks = max(1, min(MOST_BLOCKS, keys.count() * BITS_PER_ENTRY // 512 + 1))
     probes = F.array(*[F.struct(w.alias("word"), b.alias("bit")) for w, b in _probes(F.col("key"), blocks)])
-    bits = keys.select(F.explode(probes).alias("p")).groupBy("p.word").agg(F.bit_or(_bit(F.col("p.bit"))).alias("bits"))
-    size = blocks * BLOCK_WORDS
-    filled = bits.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("m"))
-    words = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0).cast("long")))
-    return filled.select(words).scalar(), blocks
+    bits = keys.select(F.explode(probes).alias("p")).select("p.word", _bit(F.col("p.bit")).alias("bits"))
+    every = keys.sparkSession.range(blocks * BLOCK_WORDS).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = bits.union(every).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar(), blocks
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, key: str = "page_id", url: str = "url", default: str = "allow") -> DataFrame:
