@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions import parse_bool, parse_double, parse_long
+from reviewlens.functions import parse_bool, parse_double, parse_epoch
 
 GRAINS = ("year", "quarter", "month", "week", "day", "hour")
 
@@ -27,12 +27,13 @@ def review_trends(clean: DataFrame, grain: str = "month") -> DataFrame:
     """Reviews and recommendation share per game and UTC calendar period of creation.
 
     Late rows fall into the period they were created in.  The share counts readable votes
-    only ('True'/'False' in any case) and is null when a period has none.
+    only ('True'/'False' in any case) and is null when a period has none.  Times outside the years 1
+    to 9999 and unreadable ones share a null period.
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
     vote = parse_bool("recommended")
-    period = utc_period_start(parse_long("timestamp_created"), grain)
+    period = utc_period_start(F.unix_seconds(parse_epoch("timestamp_created")), grain)
     return clean.groupBy("app_id", period.alias(grain)).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.try_divide(F.count_if(vote), F.count(vote)).alias("recommended_share"),

@@ -237,3 +237,12 @@ def test_attach_indexes_drops_unmapped_keys(spark):
     items = spark.createDataFrame([("1", 5)], "app_id string, app_index int")
     got = sorted((r.author_index, r.app_index) for r in encoding.attach_indexes(df, users, items, ["author_steamid"], ["app_id"]).collect())
     assert got == [(0, 5), (1, 5)]
+
+
+def test_trends_take_times_out_of_range(spark):
+    """Made-up creation times beyond any calendar count in a period without a date."""
+    from reviewlens.operators.insights import review_trends
+
+    rows = [{"review_id": str(i), "timestamp_created": t} for i, t in enumerate(["9223372036854775807", "-9223372036854775808", "soon", "0"])]
+    found = {r.month and r.month.year: r.reviews for r in review_trends(raw_frame(spark, rows)).collect()}
+    assert found == {None: 3, 1970: 1}
