@@ -32,18 +32,39 @@ def shared_fans(fans: DataFrame, block: int = BLOCK) -> DataFrame:
     return pairs.groupBy(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")).agg(F.count("*").alias("shared_fans"))
 
 
+def similarities(fans: DataFrame) -> DataFrame:
+    """``one, other, shared_fans, similarity``: shared fans divided by the fans of either game."""
+    counts = fans.groupBy("app_id").agg(F.count("*").alias("fans"))
+    one, other = (counts.select(F.col("app_id").alias(c), F.col("fans").alias(f"fans_{c}")) for c in ("one", "other"))
+    union = F.col("fans_one") + F.col("fans_other") - F.col("shared_fans")
+    rated = shared_fans(fans).join(one, "one").join(other, "other")
+    return rated.select("one", "other", "shared_fans", (F.col("shared_fans") / union).alias("similarity"))
+
+
 def similar_games(fans: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` games most similar to each game: shared fans divided by the fans of either.
+    """The ``k`` games most similar to each game by :func:`similarities`.
 
     Ties go to the lower id by code point.  Games that share no fan with another are absent.
     """
-    pairs = shared_fans(fans)
-    counts = fans.groupBy("app_id").agg(F.count("*").alias("fans"))
-    one, other = (counts.select(F.col("app_id").alias(c), F.col("fans").alias(f"fans_{c}")) for c in ("one", "other"))
-    union = F.col("fans_one") + F.col("fans_other") - F.col("shared_fans")
-    rated = pairs.join(one, "one").join(other, "other").withColumn("similarity", F.col("shared_fans") / union)
     ways = F.array(*(F.struct(F.col(a).alias("app_id"), F.col(b).alias("similar_app_id")) for a, b in (("one", "other"), ("other", "one"))))
-    both = rated.select(F.inline(ways), "shared_fans", "similarity")
+    both = similarities(fans).select(F.inline(ways), "shared_fans", "similarity")
     best = Window.partitionBy("app_id").orderBy(F.desc("similarity"), "similar_app_id")
     ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("app_id", "rank", "similar_app_id", "shared_fans", "similarity")
+
+
+def explain(recommended: DataFrame, fans: DataFrame) -> DataFrame:
+    """Why each game of ``recommended (author, app_id)`` suits its author.
+
+    ``because_app_id`` is the game most similar to it among the others that the author recommends; ties go
+    to the lower id by code point.  It is null, with ``shared_fans`` and ``similarity``, where no such
+    game shares a fan with the recommended one.
+    """
+    recommended = recommended.distinct()
+    liked = fans.select("author", F.col("app_id").alias("because"))
+    options = recommended.join(liked, "author").where("app_id != because")
+    options = options.withColumn("one", F.least("app_id", "because")).withColumn("other", F.greatest("app_id", "because"))
+    ranked = F.struct((-F.col("similarity")).alias("order"), "because", "shared_fans", "similarity")
+    best = options.join(similarities(fans), ["one", "other"]).groupBy("author", "app_id").agg(F.min(ranked).alias("best"))
+    reason = [F.col("best.because").alias("because_app_id"), "best.shared_fans", "best.similarity"]
+    return recommended.join(best, ["author", "app_id"], "left").select(F.col("author").alias("author_steamid"), "app_id", *reason)

@@ -21,6 +21,16 @@ def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return fans.similar_games(ws.write(fans.fans_of(inputs.clean_rows(spark, data_dir)), "fans"))
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored recommendation, the game its author likes that shares the most fans with it."""
+    ws = Workspace.create(spark, "explain_recommendations")
+    recs = inputs.stored_recs(spark, data_dir).select("user", F.inline("recommendations"))
+    users = inputs.model_users(spark, data_dir).select(F.col("author_index").alias("user"), F.col("author_steamid").alias("author"))
+    games = inputs.model_games(spark, data_dir).select(F.col("app_index").alias("item"), "app_id")
+    recommended = recs.join(games, "item").join(users, "user").select("author", "app_id")
+    return fans.explain(recommended, ws.write(fans.fans_of(inputs.clean_rows(spark, data_dir)), "fans"))
+
+
 def recommend_to_every_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new games for each active author, from the stored model or else the most reviewed; stored."""
     ws = Workspace.create(spark, "recommend_to_every_author")
@@ -52,17 +62,29 @@ def sentiment_vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
-SIMILAR_GAMES_SQL = f"""
-WITH {q.CLEAN}, fans AS (SELECT DISTINCT app_id, author_steamid FROM clean WHERE lower(recommended) = 'true'),
+_RATED = f"""{q.CLEAN}, fans AS (SELECT DISTINCT app_id, author_steamid FROM clean WHERE lower(recommended) = 'true'),
 n AS (SELECT app_id, count(*) AS fans FROM fans GROUP BY 1),
 pairs AS (SELECT a.app_id, b.app_id AS similar_app_id, count(*) AS shared_fans
           FROM fans a JOIN fans b ON a.author_steamid = b.author_steamid AND a.app_id <> b.app_id GROUP BY 1, 2),
 rated AS (SELECT p.*, shared_fans / (x.fans + y.fans - shared_fans) AS similarity
-          FROM pairs p JOIN n x ON x.app_id = p.app_id JOIN n y ON y.app_id = p.similar_app_id)
+          FROM pairs p JOIN n x ON x.app_id = p.app_id JOIN n y ON y.app_id = p.similar_app_id)"""
+
+SIMILAR_GAMES_SQL = f"""
+WITH {_RATED}
 SELECT app_id, row_number() OVER (PARTITION BY app_id ORDER BY similarity DESC, similar_app_id) AS rank,
        similar_app_id, shared_fans, similarity FROM rated QUALIFY rank <= 10
 """
 
+EXPLAIN_SQL = f"""
+WITH {_RATED}, listed AS (
+  SELECT DISTINCT u.author_steamid, g.app_id FROM (SELECT user, unnest(recommendations).item AS item FROM stored_recs) r
+  JOIN model_users u ON u.author_index = r.user JOIN model_games g ON g.app_index = r.item)
+SELECT l.author_steamid, l.app_id, r.similar_app_id AS because_app_id, r.shared_fans, r.similarity
+FROM listed l LEFT JOIN (SELECT f.author_steamid, r.* FROM rated r JOIN fans f ON f.app_id = r.similar_app_id) r
+     ON r.author_steamid = l.author_steamid AND r.app_id = l.app_id
+QUALIFY row_number() OVER (PARTITION BY l.author_steamid, l.app_id ORDER BY r.similarity DESC NULLS LAST, r.similar_app_id) = 1
+"""
+
 EVERY_AUTHOR_SQL = f"""
 WITH {q.CLEAN}, reviewed AS (SELECT DISTINCT author_steamid, app_id FROM clean),
 popular AS (SELECT app_id, count(*) AS n FROM clean GROUP BY 1),

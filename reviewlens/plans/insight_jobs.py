@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import insights
+from reviewlens.operators import history, insights
 from reviewlens.plans import inputs
 from reviewlens.plans import sqlparts as q
 
@@ -14,6 +14,11 @@ def review_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.review_trends(inputs.clean_rows(spark, data_dir), "month")
 
 
+def game_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and recommendation share per game as they stood at each month's end, edits included."""
+    return history.game_rating_history(inputs.raw_reviews(spark, data_dir))
+
+
 def game_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, distinct reviewers and mean playtime per game."""
     return insights.game_engagement(inputs.clean_rows(spark, data_dir))
@@ -44,6 +49,28 @@ SELECT app_id, date_trunc('month', {q.epoch('timestamp_created')}) AS month, cou
 FROM clean GROUP BY 1, 2
 """
 
+GAME_RATING_HISTORY_SQL = f"""
+WITH timed AS (
+  SELECT *, TRY_CAST(timestamp_created AS BIGINT) AS created, TRY_CAST(timestamp_updated AS BIGINT) AS updated
+  FROM raw_reviews WHERE regexp_full_match(trim(timestamp_created), '[+-]?[0-9]+') AND regexp_full_match(trim(timestamp_updated), '[+-]?[0-9]+')),
+versions AS (
+  SELECT *, coalesce(recommended, '') AS vote FROM timed WHERE created BETWEEN 0 AND 4102444799 AND updated BETWEEN 0 AND 4102444799
+  QUALIFY row_number() OVER (PARTITION BY review_id, updated ORDER BY timestamp_updated DESC) = 1),
+spans AS (
+  SELECT v.*, (SELECT min(n.updated) FROM versions n WHERE n.review_id = v.review_id AND n.updated > v.updated) AS ends,
+         CASE WHEN EXISTS (SELECT 1 FROM versions p WHERE p.review_id = v.review_id AND p.updated < v.updated)
+              THEN updated ELSE least(created, updated) END AS begins FROM versions v),
+counting AS (
+  SELECT app_id, lower(vote) = 'true' AS liked, make_timestamp(begins * 1000000) AS begins, make_timestamp(ends * 1000000) AS ends FROM spans
+  WHERE review IS NOT NULL AND app_id IS NOT NULL AND author_steamid IS NOT NULL AND language = 'english' AND lower(vote) IN ('true', 'false')),
+months AS (SELECT app_id, date_trunc('month', begins) AS month FROM counting
+           UNION SELECT app_id, date_trunc('month', ends) FROM counting WHERE ends IS NOT NULL)
+SELECT m.app_id, CAST(m.month AS TIMESTAMP) AS month, count(c.app_id) AS reviews,
+       CASE WHEN count(c.app_id) > 0 THEN count_if(c.liked) / count(c.app_id) END AS recommended_share
+FROM months m LEFT JOIN counting c ON c.app_id = m.app_id AND c.begins < m.month + INTERVAL 1 MONTH
+     AND (c.ends IS NULL OR c.ends >= m.month + INTERVAL 1 MONTH) GROUP BY 1, 2
+"""
+
 GAME_ENGAGEMENT_SQL = f"""
 WITH {q.CLEAN}
 SELECT app_id, count(*) AS reviews, count(DISTINCT author_steamid) AS distinct_reviewers,

@@ -1,10 +1,11 @@
-"""Validation of the published outputs."""
+"""Validation of the raw export and of the published outputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlens.operators import quality
+from reviewlens.operators import quality, validation
 from reviewlens.plans import inputs
 from reviewlens.workspace import Workspace
 from reviewlens.plans import sqlparts as q
@@ -23,6 +24,19 @@ def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.write(report, "validation_report")
 
 
+def quarantine_invalid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set faulty review versions aside with the reasons, and store the others with their types.
+
+    One write stores both sides of ``reviews``: the folder ``valid=true`` is the typed table, ``valid=false``
+    holds the faulty versions.  ``quarantine`` has a row per fault, ``fault_report`` their numbers.
+    """
+    ws = Workspace.create(spark, "quarantine_invalid_reviews")
+    reviews = ws.write(validation.checked_versions(inputs.raw_reviews(spark, data_dir)), "reviews", partition_by=["valid"])
+    quarantine = ws.write(reviews.where("not valid").select(F.inline("faults")), "quarantine")
+    ws.write(quarantine.groupBy("field", "problem").agg(F.count("*").alias("faults")), "fault_report")
+    return quarantine
+
+
 # Reference SQL (DuckDB, over the stored tables as views) stating what each query returns.
 VALIDATE_OUTPUTS_SQL = f"""
 WITH {q.GAMES},
@@ -45,3 +59,27 @@ UNION ALL SELECT 'clean_reviews_scored', scored_share, coalesce(scored_share = 1
 UNION ALL SELECT 'games_lost_in_join', lost, coalesce(lost = 0, false) FROM v
 UNION ALL SELECT 'nonempty_recs', nonempty, coalesce(nonempty = 1.0, false) FROM v
 """
+
+_INSTANTS = ["timestamp_created", "timestamp_updated", "author_last_played"]
+_BOOLEANS = ["recommended", "steam_purchase", "received_for_free", "written_during_early_access"]
+_TYPED = (
+    {c: q.int32(c) for c in ("app_id", "comment_count", "author_num_games_owned", "author_num_reviews")}
+    | {c: q.int64(c) for c in ("review_id", "votes_helpful", "votes_funny")}
+    | {c: q.dbl(c) for c in ("weighted_vote_score", *(f"author_playtime_{t}" for t in ("forever", "last_two_weeks", "at_review")))}
+    | {c: q.boolean(c) for c in _BOOLEANS}
+    | {c: f"(CASE WHEN {q.int64(c)} BETWEEN -62135596800 AND 253402300799 THEN {q.int64(c)} END)" for c in _INSTANTS}
+)
+_RULES = (
+    [(c, "unreadable", f"{c} IS NOT NULL AND {value} IS NULL") for c, value in _TYPED.items()]
+    + [(c, "missing", f"{c} IS NULL") for c in ("app_id", "review", "author_steamid", "recommended")]
+    + [(c, "out_of_range", f"{_TYPED[c]} < 0") for c in validation.NOT_NEGATIVE]
+    + [
+        ("weighted_vote_score", "out_of_range", f"{_TYPED['weighted_vote_score']} NOT BETWEEN 0 AND 1"),
+        ("author_steamid", "out_of_range", "author_steamid IS NOT NULL AND NOT coalesce(regexp_full_match(trim(author_steamid), '[+-]?[0-9]+') "
+         "AND TRY_CAST(trim(author_steamid) AS BIGINT) >= 76560000000000000, false)"),
+    ]
+)
+QUARANTINE_SQL = " UNION ".join(
+    f"SELECT review_id, timestamp_updated, '{field}' AS field, '{problem}' AS problem, {field} AS value FROM raw_reviews WHERE {rule}"
+    for field, problem, rule in _RULES
+)

@@ -16,6 +16,7 @@ from tests.compare import assert_same
 
 QUERIES = [
     (jobs.similar_games, jobs.SIMILAR_GAMES_SQL),
+    (jobs.explain_recommendations, jobs.EXPLAIN_SQL),
     (jobs.recommend_to_every_author, jobs.EVERY_AUTHOR_SQL),
     (jobs.sentiment_vote_agreement, jobs.VOTE_AGREEMENT_SQL),
 ]
