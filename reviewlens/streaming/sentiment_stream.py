@@ -2,22 +2,17 @@
 
 The aggregation state (per game: score sum and count, rows, rows above the threshold) lives in
 the checkpoint's state store, so restarts continue from the last committed batch without
-counting a row twice.  Every batch publishes the complete summary into a new folder
-``batch=<id>/attempt=<n>``; a batch replayed after a restart adds another attempt with the same
-rows, nothing is ever deleted, and readers take the newest committed attempt of the newest
-batch.
+counting a row twice.  Every batch publishes the complete summary.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators.sentiment import summarize_scores
 from reviewlens.schemas import SCORED_SCHEMA
+from reviewlens.streaming.versions import publish_each_batch, read_newest
 
 
 def start_sentiment_stream(
@@ -32,19 +27,9 @@ def start_sentiment_stream(
     reader = spark.readStream.schema(SCORED_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    summary = summarize_scores(reader.load(source))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        attempt = time.time_ns()
-        batch.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch={batch_id:09d}/attempt={attempt}")
-
-    writer = summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return publish_each_batch(summarize_scores(reader.load(source)), table, checkpoint, available_now)
 
 
 def read_published_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The newest published summary (an attempt folder without committed files is never listed)."""
-    versions = spark.read.parquet(table)
-    newest = versions.agg(F.max(F.struct("batch", "attempt"))).scalar()
-    return versions.where(F.struct("batch", "attempt") == newest).drop("batch", "attempt")
+    """The newest published summary."""
+    return read_newest(spark, table)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from reviewlens.operators.cleaning import clean_reviews
+from reviewlens.streaming.audience_stream import read_audience_profile, start_audience_stream
 from reviewlens.streaming.clean_stream import read_clean_table, start_clean_stream
 from reviewlens.streaming.sentiment_stream import read_published_summary, start_sentiment_stream
 from tests.rows import raw_frame
@@ -69,3 +72,24 @@ def test_sentiment_stream_stopped_part_way(spark, tmp_path):
         return sorted((r.app_id, round(r.avg_sentiment, 9), r.review_count, round(r.positive_ratio, 9)) for r in df.collect())
 
     assert rounded(read_published_summary(spark, table)) == rounded(summarize_scores(spark.createDataFrame(rows, schema)))
+
+
+def test_audience_stream_stays_within_its_bounds(spark, tmp_path):
+    """Made-up reviews: one game of many authors, a small one, and one without a readable playtime."""
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    draw = np.random.default_rng(5)
+    times = {"big": draw.lognormal(5, 2, 30000).round(1), "small": np.array([3.0, 3.0, 9.0]), "none": np.array([np.nan, np.nan])}
+    rows = [("text", g, f"{i % 20000}", "english", str(t)) for g, held in times.items() for i, t in enumerate(held)]
+    columns = "review string, app_id string, author_steamid string, language string, author_playtime_forever string"
+    source = landing + "/*/*.parquet"
+    for part in range(4):
+        spark.createDataFrame(rows[part::4], columns).coalesce(1).write.parquet(f"{landing}/{part}")
+        if part != 2:
+            start_audience_stream(spark, source, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = {r.app_id: r for r in read_audience_profile(spark, table).collect()}
+    assert {g: r.reviews for g, r in got.items()} == {g: len(held) for g, held in times.items()}
+    assert abs(got["big"].reviewers - 20000) <= 1000 and got["small"].reviewers == 3
+    assert tuple(got["none"])[3:] == (None, None, None)
+    for game in ("big", "small"):
+        for rank, estimate in zip((0.25, 0.5, 0.75), tuple(got[game])[3:]):
+            assert (times[game] < estimate).mean() <= rank + 0.01 and (times[game] <= estimate).mean() >= rank - 0.01
