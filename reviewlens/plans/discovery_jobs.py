@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.parsing import parse_bool
-from reviewlens.operators import fans, new_games, recommend
-from reviewlens.operators.encoding import split_ratings
+from reviewlens.operators import fans, new_games, recommend, vote_words
+from reviewlens.operators.encoding import index_of, split_ratings
+from reviewlens.operators.fold_in import fold_in
 from reviewlens.operators.sentiment import POSITIVE_THRESHOLD
 from reviewlens.plans import encoding_jobs, inputs
 from reviewlens.plans import sqlparts as q
@@ -47,6 +48,37 @@ def recommender_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame
     return new_games.ranking_quality(recommend.fit_als_implicit(train), train, test)
 
 
+def fold_in_new_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new games for each author the stored user index doesn't know, from their own first reviews.
+
+    The model learns from known authors only; the new authors' factors are then fitted to it and stored.
+    Without a review by a known author there is no model and no list.
+    """
+    ws = Workspace.create(spark, "fold_in_new_authors")
+    ratings = ws.write(encoding_jobs.implicit_ratings_table(inputs.clean_rows(spark, data_dir), ws), "ratings")
+    maps = spark.read.parquet(ws.path("frequency_maps"))
+    authors = index_of(maps, "author", "author_steamid", "user")
+    known = authors.join(inputs.model_users(spark, data_dir), "author_steamid", "left_semi").select("user")
+    train = ratings.join(known, "user", "left_semi").select("user", "item", "rating")
+    if train.isEmpty():
+        return spark.createDataFrame([], "author_steamid string, rank int, app_id string, score double")
+    model = recommend.fit_als_implicit(train, rank=10, max_iter=10, reg=0.1, alpha=1.0)
+    recommend.save_model(model, ws.path("model"))
+
+    new = ratings.join(known, "user", "left_anti").select("user", "item", "rating")
+    factors = ws.write(fold_in(model, new, reg=0.1, alpha=1.0), "new_author_factors")
+    users = factors.join(new.groupBy("user").agg(F.collect_set("item").alias("seen")), "user")
+    items = model.itemFactors.select(F.col("id").alias("item"), F.lit(0.0).alias("reviews"), "features")
+    lists = new_games.best_items(users, items, 10).join(authors, "user").join(index_of(maps, "game", "app_id", "item"), "item")
+    return ws.write(lists.select("author_steamid", (F.col("place") + 1).alias("rank"), "app_id", "score"), "lists")
+
+
+def praise_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each game's recommending reviews apart, and the ten of its others."""
+    ws = Workspace.create(spark, "praise_and_complaints")
+    return vote_words.telling_words(ws.write(vote_words.word_votes(inputs.clean_rows(spark, data_dir)), "word_votes"))
+
+
 def sentiment_vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game, how often a score's label agrees with the vote of the same review version.
 
@@ -110,3 +142,16 @@ met AS (SELECT app_id, (sentiment_score > 0.6) = vote AS agrees FROM scores JOIN
 SELECT app_id, count(*) AS scored_reviews, count_if(agrees) AS agreeing_reviews, count_if(agrees) / count(*) AS agreement
 FROM met GROUP BY app_id
 """
+
+PRAISE_SQL = f"""
+WITH {q.CLEAN}, voted AS (SELECT app_id, {q.boolean('recommended')} AS vote, {q.normalized('review')} AS text FROM clean),
+totals AS (SELECT app_id, count_if(vote) AS all_yes, count_if(NOT vote) AS all_no FROM voted GROUP BY 1
+           HAVING count(vote) >= 10 AND all_yes > 0 AND all_no > 0),
+words AS (SELECT app_id, vote, unnest(list_distinct(string_split_regex(text, '[ \\t\\n\\r\\f\\v]+'))) AS word FROM voted WHERE vote IS NOT NULL),
+counts AS (SELECT app_id, word, count_if(vote) AS yes, count_if(NOT vote) AS no FROM words WHERE word <> '' GROUP BY 1, 2),
+leads AS (SELECT *, yes::HUGEINT * all_no - no::HUGEINT * all_yes AS lead FROM counts JOIN totals USING (app_id))
+SELECT app_id, CASE WHEN lead > 0 THEN 'praise' ELSE 'complaint' END AS side,
+       row_number() OVER (PARTITION BY app_id, lead > 0 ORDER BY abs(lead) DESC, word) AS rank,
+       word, yes / all_yes AS true_share, no / all_no AS false_share
+FROM leads WHERE lead <> 0 QUALIFY rank <= 10
+"""

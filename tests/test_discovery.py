@@ -19,6 +19,7 @@ QUERIES = [
     (jobs.explain_recommendations, jobs.EXPLAIN_SQL),
     (jobs.recommend_to_every_author, jobs.EVERY_AUTHOR_SQL),
     (jobs.sentiment_vote_agreement, jobs.VOTE_AGREEMENT_SQL),
+    (jobs.praise_and_complaints, jobs.PRAISE_SQL),
 ]
 
 
