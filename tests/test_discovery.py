@@ -8,9 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from reviewlens.operators import recommend
+from reviewlens.operators import new_games, recommend
 from reviewlens.operators.fans import shared_fans
-from reviewlens.operators.new_games import ranking_quality
+from reviewlens.operators.new_games import best_items, ranking_quality
 from reviewlens.plans import discovery_jobs as jobs
 from tests.compare import assert_same
 
@@ -37,6 +37,23 @@ def test_active_authors_are_split_without_losing_pairs(spark):
     assert found == want
 
 
+def test_early_stop_and_blocks_keep_the_best_items(spark, monkeypatch):
+    monkeypatch.setattr(new_games, "ITEM_BLOCK", 700)
+    monkeypatch.setattr(new_games, "USER_BLOCK", 8)
+    draw = np.random.default_rng(5)
+    factors = draw.normal(size=(2000, 6)) * draw.pareto(2, size=(2000, 1))
+    factors[50:60] = factors[49]  # ties
+    users = [(u, draw.normal(size=6).tolist(), [int(i) for i in draw.integers(0, 2000, 30)]) for u in range(20)] + [(20, [0.0] * 6, [0, 2])]
+    items = spark.createDataFrame([(i, 0.0, f.tolist()) for i, f in enumerate(factors)], "item int, reviews double, features array<double>")
+    found: dict[int, list] = {}
+    for r in best_items(spark.createDataFrame(users, "user int, features array<double>, seen array<int>"), items, 10).orderBy("user", "place").collect():
+        found.setdefault(r.user, []).append(r.item)
+    for user, features, seen in users:
+        scores = [float(np.dot(f, features)) for f in factors]
+        best = sorted(set(range(2000)) - set(seen), key=lambda i: (-round(scores[i], 9), i))[:10]
+        assert found[user] == best
+
+
 def test_ranking_measures_match_brute_force(spark):
     """Made-up ratings; scores come from the fitted factors."""
     draw = np.random.default_rng(1)
