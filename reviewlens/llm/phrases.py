@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from reviewlens.llm.words import Words, mix, text_slices, utf8, window_hashes, word_hashes
 from reviewlens.workspace import Workspace, workspace_for
 
-SLICE_BYTES = 1 << 21
-#: Counters of a partition's summary, and the most bits of the filter for the second pass.  A corpus
-#: with more frequent phrases than the filter can tell apart sends more rare ones along, to be dropped
-#: after they are counted.
-COUNTERS, FILTER_BITS = 1 << 21, 1 << 29
+SLICE_BYTES = 1 << 20
+#: Counters of a partition's summary, and the most bits of the filter for the second pass.  A partition's
+#: word groups arrive together, so their memory follows the number of counters.  A corpus with more
+#: frequent phrases than the filter can tell apart sends more rare ones along, to be dropped after they
+#: are counted.
+COUNTERS, FILTER_BITS = 1 << 19, 1 << 29
 FILTER_PART = 1 << 20
 UNKNOWN = "und"
 
@@ -106,15 +107,17 @@ class Summary:
         self.least, self.counters, self.error = least, counters, 0
         self.held = np.zeros(0, np.uint64)
         self.waiting: list[np.ndarray] = []
+        self.n_waiting = 0
 
     def add(self, packed: np.ndarray) -> None:
         self.waiting.append(packed)
-        if sum(map(len, self.waiting)) > self.counters:
+        self.n_waiting += len(packed)
+        if self.n_waiting > self.counters:
             self.merge()
 
     def merge(self) -> None:
         self.held = _summed(np.concatenate([self.held, *self.waiting]))
-        self.waiting = []
+        self.waiting, self.n_waiting = [], 0
         counts = self.held & _COUNT
         while len(self.held) > self.counters:
             less = int(np.partition(counts, len(counts) - self.counters - 1)[len(counts) - self.counters - 1])

@@ -76,3 +76,8 @@ def test_summaries_keep_every_frequent_key():
         summary.add(phrases._summed(part << np.uint64(32) | np.uint64(1)))
     left = summary.survivors()
     assert set(range(50)) <= set(left.tolist()) and len(left) <= summary.counters
+
+
+def test_word_groups_of_a_partition_fit_into_memory():
+    """They reach its task in one batch, at four bytes each."""
+    assert 4 * phrases.COUNTERS * Phrases().least <= 1 << 26
