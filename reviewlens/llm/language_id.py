@@ -5,7 +5,7 @@ cover all labelled texts; those of shorter groups, which count distinct predeces
 them.  The counts stay in a distributed table.  Texts are dealt into slices of bounded size, and
 each slice is joined with the counts that its own characters need.  A text has the language whose
 model gives it the lowest cross-entropy per character.  What cross-entropy is usual for each
-language, and how sure a lead is, is measured on a bounded sample.
+language, and how sure a lead is, is measured on all texts learned from.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.words import text_slices
+from reviewlens.operators.ordering import with_global_position
 from reviewlens.workspace import Workspace, workspace_for
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Texts used for calibration.
-CALIBRATED_ON = 5000
+#: Share of a language's own texts that count as unusual, before the margin.
+UNUSUAL, MARGIN = 0.001, 0.5
 #: Bytes of text that are looked up together, and that are worked on at once.
 LOOKUP_BYTES, SLICE_BYTES = 1 << 24, 1 << 22
 UNKNOWN = "und"
@@ -169,6 +170,35 @@ def _scored(names: list[str], characters: int):
     return run
 
 
+def calibrated(scored: DataFrame, names: list[str], ws: Workspace) -> tuple[float, dict[str, float]]:
+    """How sharply to tell languages apart, and the least mean that is usual for each.
+
+    Both follow from all rows of ``scored (lang, learned, means)`` that were learned from.
+    """
+    own = F.element_at("means", F.array_position(F.array(*map(F.lit, names)), F.col("lang")).cast("int"))
+    known = scored.where("learned and lang is not null and means is not null").select("lang", "means", own.alias("own"), F.array_max("means").alias("best"))
+
+    def loss(sharpness: float):
+        total = F.aggregate("means", F.lit(0.0), lambda s, x: s + F.exp(sharpness * (x - F.col("best"))))
+        return F.avg(F.log(total) - sharpness * (F.col("own") - F.col("best")))
+
+    steps = [2.0**k for k in range(0, 9)]
+    losses = known.agg(*map(loss, steps)).first()
+    sharpness = min(zip(steps, losses), key=lambda x: x[1] or 0.0)[0]
+
+    # The quantile lies between two neighbours in the order of each language's means.
+    counts = known.groupBy("lang", "own").agg(F.count("*").alias("n"))
+    ranked = with_global_position(counts, [F.col("lang"), F.col("own")], "running", "n", workspace=ws, name="means")
+    before = F.col("running") - F.col("n")
+    sizes = ranked.groupBy("lang").agg(F.min(before).alias("first"), F.sum("n").alias("of"))
+    ranked = ranked.join(sizes, "lang").withColumn("rank", (F.col("of") - 1) * F.lit(UNUSUAL))
+    at = F.floor("rank")
+    near = ranked.where((before - F.col("first") <= at + 1) & (F.col("running") - F.col("first") > at))
+    low, high = F.min("own"), F.max("own")
+    quantiles = near.groupBy("lang").agg((low + F.max(F.col("rank") - at) * (high - low)).alias("least")).collect()
+    return sharpness, {r.lang: r.least - MARGIN for r in quantiles}
+
+
 def identify_languages(docs: DataFrame, learn_from, workspace: Workspace | None = None) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` for every row of ``docs (doc_id, text, lang, ...)``.
 
@@ -194,16 +224,8 @@ def identify_languages(docs: DataFrame, learn_from, workspace: Workspace | None
     scored = dealt.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(_scored(names, characters), "doc_id long, lang string, learned boolean, means array<double>")
     scored = ws.write(scored, "scores")
 
-    sample = scored.where("learned and lang is not null and means is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATED_ON).toPandas()
-    means, truth = np.array(sample["means"].tolist()).reshape(-1, len(names)), np.searchsorted(names, sample["lang"])
-    rows = np.arange(len(means))
-
-    def loss(sharpness: float) -> float:
-        scaled = sharpness * (means - means.max(axis=1, keepdims=True))
-        return float((np.log(np.exp(scaled).sum(axis=1)) - scaled[rows, truth]).mean())
-
-    sharpness = min((2.0**k for k in range(0, 9)), key=loss)
-    usual = [float(np.quantile(means[truth == i, i], 0.001)) - 0.5 if (truth == i).any() else -np.inf for i in range(len(names))]
+    sharpness, least = calibrated(scored, names, ws)
+    usual = [least.get(name, -np.inf) for name in names]
     best = F.array_max("means")
     at = F.array_position("means", best).cast("int")
     total = F.aggregate("means", F.lit(0.0), lambda s, x: s + F.exp(sharpness * (x - best)))

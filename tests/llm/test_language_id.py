@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.language_id import identify_languages
+from reviewlens.llm.language_id import calibrated, identify_languages
 from reviewlens.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -35,3 +37,17 @@ def test_texts_are_shuffled_once(spark, data_root, monkeypatch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", with_aqe)
     assert "ReusedExchange" in plans[0]
+
+
+def test_all_texts_count_for_the_calibration(spark):
+    """Made-up means of 9,000 texts, with copies, compared with the quantiles and the loss of all of them."""
+    draw = np.random.default_rng(4)
+    means = np.round(draw.normal(-3, 0.7, (9000, 2)), 2)
+    truth = np.where(draw.random(9000) < 0.8, means.argmax(axis=1), 1 - means.argmax(axis=1))
+    rows = [("xy"[t], True, m) for t, m in zip(truth.tolist(), means.tolist())] + [("x", False, [-99.0, 0.0]), (None, True, [-99.0, 0.0]), ("y", True, None)]
+    scored = spark.createDataFrame(rows, "lang string, learned boolean, means array<double>")
+    sharpness, least = calibrated(scored, ["x", "y"], Workspace.create(spark, "calibration"))
+    lead = means[np.arange(9000), truth] - means[np.arange(9000), 1 - truth]
+    assert sharpness == min((2.0**k for k in range(9)), key=lambda k: np.log1p(np.exp(-k * lead)).mean())
+    for i, lang in enumerate("xy"):
+        assert least[lang] == pytest.approx(np.quantile(means[truth == i, i], 0.001) - 0.5)
