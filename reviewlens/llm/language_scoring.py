@@ -7,7 +7,8 @@ up to a fixed number, travel to every task, and the rest are looked up with a jo
 The attention model reads subword ids.  It predicts the class of the next id from those before it:
 frequent ids are classes of their own, rarer ones share some.  How likely an id is within its class
 follows from the counts of the whole corpus, by way of the words.  The attention weights are fitted on
-a bounded sample of texts.  Long texts are cut into overlapping windows, so that every id is scored once
+all texts learned from: some texts give weights to start with, then every task goes on from there
+through its own part of the corpus, and the weights they reach are averaged.  Long texts are cut into overlapping windows, so that every id is scored once
 and has ids before it to look at.
 """
 
@@ -27,7 +28,7 @@ from reviewlens.llm.words import Words, split_words, text_slices, word_hashes
 from reviewlens.workspace import Workspace, workspace_for
 
 SMOOTHING = 0.1
-#: Texts that the attention weights are fitted on, and batches of windows drawn from them.
+#: Texts that the attention weights start from, and batches of windows drawn from them.
 SAMPLE_TEXTS, STEPS, BATCH = 1000, 600, 128
 #: Words whose counts every task holds, and words whose ids a task remembers.
 SHARED_WORDS, REMEMBERED_WORDS = 1 << 20, 1 << 19
@@ -36,6 +37,8 @@ SCORED, READ_BEFORE = 32, 32
 CLASSES, SHARED_CLASSES, END = 256, 32, 255
 WIDTH, HEADS, KEY, VALUE = 24, 2, 8, 12
 SLICE_BYTES, WINDOWS_AT_ONCE = 1 << 21, 32
+#: How far a batch moves the weights, at the start and during the pass over the corpus.
+START_RATE, PASS_RATE = 0.01, 0.001
 
 
 class Subwords:
@@ -84,6 +87,13 @@ def windows_of(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return reads, np.where(places <= lengths, at(places), -1), text
 
 
+def _by_class(at: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values``, by the class that ``at`` gives each."""
+    width = values.shape[-1]
+    places = at.reshape(-1, 1) * width + np.arange(width)
+    return np.bincount(places.ravel(), values.ravel(), CLASSES * width).reshape(CLASSES, width).astype(values.dtype)
+
+
 class AttentionModel:
     """Causal self-attention over classes: each prediction sees the last class and two weighted views of
     those before it.  Weights depend on what is seen and on how far away it is."""
@@ -163,29 +173,57 @@ class AttentionModel:
             "distance": np.stack([np.bincount(self.away.ravel(), x, SCORED + READ_BEFORE) for x in by_distance]),
             "out": features.T @ error,
             "bias": error.sum(axis=0),
-            "classes": np.zeros_like(w["classes"]),
+            "classes": _by_class(last, to_features[:, :, :WIDTH]),
         }
-        np.add.at(found["classes"], last, to_features[:, :, :WIDTH])
         backwards = attention.transpose(0, 1, 3, 2), to_attention.transpose(0, 1, 3, 2)
         for name, at, error in (("query", last, to_attention @ key), ("key", reads, backwards[1] @ query), ("value", reads, backwards[0] @ to_views)):
-            by_class = np.zeros((HEADS, CLASSES, error.shape[-1]), np.float32)
-            for head in range(HEADS):
-                np.add.at(by_class[head], at, error[head])
+            by_class = np.stack([_by_class(at, e) for e in error])
             found[name] = w["classes"].T @ by_class
             found["classes"] += (by_class @ w[name].transpose(0, 2, 1)).sum(axis=0)
         return found
 
-    def fit(self, reads: np.ndarray, predicts: np.ndarray, steps: int, rate: float = 0.01, seed: int = 0) -> None:
-        """Adam over batches of random windows, with a rate that falls to zero."""
-        draw = np.random.default_rng(seed)
+    def _learn(self, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
+        """Adam over batches of windows, each with its rate."""
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for step in range(1, steps + 1 if len(reads) else 1):
-            batch = draw.integers(0, len(reads), BATCH)
-            for k, g in self._gradients(reads[batch], predicts[batch]).items():
+        for step, (reads, predicts, rate) in enumerate(batches, 1):
+            for k, g in self._gradients(reads, predicts).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 change = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-                self.weights[k] -= (rate * (1 - (step - 1) / steps) * change).astype(np.float32)
+                self.weights[k] -= (rate * change).astype(np.float32)
+
+    def fit(self, reads: np.ndarray, predicts: np.ndarray, steps: int, seed: int = 0) -> None:
+        """Learn from random windows, with a rate that falls to zero."""
+        draw = np.random.default_rng(seed)
+        drawn = (draw.integers(0, len(reads), BATCH) for _ in range(steps if len(reads) else 0))
+        self._learn((reads[x], predicts[x], START_RATE * (1 - i / steps)) for i, x in enumerate(drawn))
+        self.ready()
+
+    def go_through(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, seed: int = 0) -> int:
+        """Learn from every window once; returns how many there were."""
+        draw, seen = np.random.default_rng(seed), 0
+
+        def batches():
+            nonlocal seen
+            for reads, predicts in parts:
+                seen += len(reads)
+                order = draw.permutation(len(reads))
+                for at in range(0, len(order), WINDOWS_AT_ONCE):
+                    some = order[at : at + WINDOWS_AT_ONCE]
+                    yield reads[some], predicts[some], rate
+
+        self._learn(batches())
+        return seen
+
+    def flat(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def take(self, flat: np.ndarray) -> None:
+        """Replace all weights by those of ``flat``."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        for (name, w), new in zip(list(self.weights.items()), np.split(flat, ends[:-1])):
+            self.weights[name] = new.reshape(w.shape).astype(np.float32)
         self.ready()
 
 
@@ -289,6 +327,38 @@ def fit_scorer(sample: Iterable[str], ranks: dict[bytes, int], pattern: str, id_
     return model, classes, within
 
 
+def _passed(start):
+    """The weights that a task reaches from the shared ones, times the windows it has learned from."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, pattern, model, classes, rate = start.value
+        own, subwords = AttentionModel(np.full(CLASSES, 1 / CLASSES)), Subwords(ranks, pattern)
+        own.take(model.flat())
+
+        def parts():
+            for part in text_slices(batches, "text", SLICE_BYTES):
+                words = split_words(part.column("text"), lower=True)
+                ids, counts = subwords.of(words, word_hashes(words))
+                of = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
+                yield windows_of(classes[ids], np.bincount(of, counts, part.num_rows).astype(np.int64))[:2]
+
+        windows = own.go_through(parts(), rate)
+        if windows:
+            flat = own.flat().astype(np.float64) * windows
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), windows))], ["place", "weight", "windows"])
+
+    return run
+
+
+def fit_to_all(model: AttentionModel, texts: DataFrame, ranks: dict[bytes, int], pattern: str, classes: np.ndarray) -> None:
+    """Go on from the weights of ``model`` through all ``texts (text)``, every task on its own part."""
+    start = texts.sparkSession.sparkContext.broadcast((ranks, pattern, model, classes, PASS_RATE))
+    reached = texts.mapInArrow(_passed(start), "place long, weight double, windows long").groupBy("place")
+    reached = reached.agg((F.sum("weight") / F.sum("windows")).alias("weight")).toArrow()  # one row for each weight
+    if reached.num_rows:
+        model.take(reached.column("weight").to_numpy()[np.argsort(reached.column("place").to_numpy())])
+
+
 def score_texts(docs: DataFrame, learn_from: Column, ranks: dict[bytes, int], pattern: str, workspace: Workspace | None = None) -> DataFrame:
     """How probable each text of ``docs (doc_id, text, ...)`` is, as log10.
 
@@ -330,6 +400,7 @@ def score_texts(docs: DataFrame, learn_from: Column, ranks: dict[bytes, int], pa
     id_counts[counted.column("id").to_numpy()] = counted.column("n").to_numpy()
     sample = learned.orderBy(F.xxhash64("text"), "doc_id").limit(SAMPLE_TEXTS).select("text").toArrow()
     model, classes, within = fit_scorer(sample.column("text").to_pylist(), ranks, pattern, id_counts, ends)
+    fit_to_all(model, learned.select("text"), ranks, pattern, classes)
     shared = spark.sparkContext.broadcast(_Scorer(ranks, pattern, model, classes, within, keys[order], frequent.column("n").to_numpy()[order]))
 
     results = "n_words long, known long, logs double, score double, rest array<long>"

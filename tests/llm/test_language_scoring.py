@@ -53,12 +53,24 @@ def test_attention_explains_held_out_texts(spark, ranks, data_root, monkeypatch)
     """Without training, the model knows how frequent subwords are and nothing else."""
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = []
-    for steps in (scoring.STEPS, 0):
+    for steps, rate in ((scoring.STEPS, scoring.PASS_RATE), (0, 0.0)):
         monkeypatch.setattr(scoring, "STEPS", steps)
+        monkeypatch.setattr(scoring, "PASS_RATE", rate)
         found.append(score_texts(docs, F.col("doc_id") % 10 != 0, ranks, SPLIT).where("not learned").agg(F.sum("score")).first()[0])
     assert found[0] > 0.85 * found[1]
 
 
+def test_model_learns_from_every_text(spark, ranks, monkeypatch):
+    """Made-up texts with a fixed word order, of which the starting weights know a single one."""
+    monkeypatch.setattr(scoring, "SAMPLE_TEXTS", 1)
+    monkeypatch.setattr(scoring, "STEPS", 0)
+    rows = [(i, "red green blue white " * 80, 0.0, "") for i in range(1600)]
+    frame = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    found = score_texts(frame, F.col("doc_id") != 0, ranks, SPLIT).where("doc_id = 0").first()
+    by_counts = 320 * math.log10(1 / 4)
+    assert found.score > 0.9 * by_counts
+
+
 def test_no_texts(spark, ranks):
     nothing = spark.createDataFrame([], SCHEMA)
     assert score_texts(nothing, F.lit(True), ranks, SPLIT).count() == 0
