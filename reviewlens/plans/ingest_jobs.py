@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.cleaning import flatten_column_names
 from reviewlens.operators.upsert import CurrentTable
-from reviewlens.sources.csv import count_text_lines, scan_csv
+from reviewlens.sources.csv import count_text_lines, scan_csv, scan_large_csv
 
 
 def ingest_csv_export(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
@@ -23,7 +23,7 @@ def ingest_csv_export(spark: SparkSession, csv_path: str, out_path: str) -> Data
 
 def raw_line_report(spark: SparkSession, csv_path: str) -> DataFrame:
     """Physical lines of a CSV export against its records; the difference is line breaks in texts."""
-    records = scan_csv(spark, csv_path).agg(F.count(F.lit(1))).scalar()
+    records = scan_large_csv(spark, csv_path).agg(F.count(F.lit(1))).scalar()
     lines = count_text_lines(spark, csv_path)
     return lines.select(
         "physical_lines",

@@ -1,6 +1,6 @@
 """Readers and writers: the stored tables, Parquet stages, CSV exports and JSON lines."""
 
-from reviewlens.sources.csv import count_text_lines, scan_csv, sink_csv
+from reviewlens.sources.csv import count_text_lines, scan_csv, scan_large_csv, sink_csv
 from reviewlens.sources.json import scan_json, sink_json
 from reviewlens.sources.parquet import scan_parquet, sink_parquet
 from reviewlens.sources.tables import read_table
@@ -9,6 +9,7 @@ __all__ = [
     "count_text_lines",
     "read_table",
     "scan_csv",
+    "scan_large_csv",
     "scan_json",
     "scan_parquet",
     "sink_csv",

@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql import types as T
 
-from reviewlens.sources import count_text_lines, scan_csv, scan_json, scan_parquet, sink_csv, sink_json, sink_parquet
+from reviewlens.sources import count_text_lines, scan_csv, scan_json, scan_large_csv, scan_parquet, sink_csv, sink_json, sink_parquet
 
 SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("a", "b", "c")])
 # Made-up texts with the characters that break naive CSV handling.
@@ -26,6 +26,31 @@ def test_csv_round_trip_keeps_records_whole(spark, tmp_path):
     assert sorted(map(tuple, back), key=str) == sorted(ROWS, key=str)
 
 
+@pytest.mark.parametrize("block", [40, 1000])
+@pytest.mark.parametrize("single_file", [True, False])
+def test_many_tasks_read_one_file(spark, tmp_path, block, single_file):
+    """Small blocks begin and end inside fields, and some records are longer than a block."""
+    path = str(tmp_path / "csv")
+    rows = [(f"{i}", *r[1:]) for i, r in enumerate(ROWS * 20)] + [('say ""\n\n"' * 30, "\n", '"'), (None, None, "last")]
+    sink_csv(spark.createDataFrame(rows, SCHEMA).repartition(3), path, single_file=single_file)
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in usual:
+            spark.conf.set(key, block)
+        found = scan_large_csv(spark, path)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+        assert found.count() == len(rows) and found.rdd.getNumPartitions() > 2
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+
+
+def test_large_file_with_surplus_fields_fails(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("review_id,app_id\r\n1,2\r\n\r\n1,2,3\r\n")
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        scan_large_csv(spark, str(tmp_path / "export.csv")).collect()
+
+
 def test_line_count_sees_breaks_inside_fields(spark, tmp_path):
     path = str(tmp_path / "csv")
     sink_csv(spark.createDataFrame(ROWS, SCHEMA), path, single_file=True)
