@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.cleaning import flatten_column_names
 from reviewlens.operators.upsert import CurrentTable
-from reviewlens.sources.csv import count_text_lines, scan_csv, scan_large_csv
+from reviewlens.sources.csv import count_text_lines, scan_large_csv
 
 
 def ingest_csv_export(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
     """Read a multi-line CSV export with the 22-column string schema and store it as Parquet.
 
-    A multi-line CSV file is read by one task per file, so the export is converted once and
-    every later job reads the splittable Parquet copy.
+    All tasks read the export, which is converted once; every later job reads the Parquet copy.
     """
-    raw = scan_csv(spark, csv_path)
+    raw = scan_large_csv(spark, csv_path)
     raw.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
